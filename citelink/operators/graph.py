@@ -4,6 +4,9 @@ Edges are ``(src, dst)`` rows; repeated rows are parallel edges and self loops
 count. Degrees are grouped counts (partial aggregation absorbs hot vertices);
 PageRank is the convergent delta iteration written as a join plus a grouped
 sum per round, with the vertex state checkpointed each round to cut lineage.
+The number of rounds is data dependent (vertices fall silent once their
+delta drops to the tolerance); each round is one small job over the vertex
+state plus one message shuffle.
 """
 
 from __future__ import annotations
@@ -99,10 +102,14 @@ def pagerank_state(edges: DataFrame, tol: float = DEFAULT_TOL, reset: float = DE
                    save: Callable[[DataFrame, int], DataFrame] | None = None) -> tuple[DataFrame, int]:
     """Run delta rounds until nothing is sent; return (unscaled state, rounds run).
 
-    ``start``/``start_round`` resume from a saved state. ``save(state, round)``
-    persists a round's state and returns the DataFrame to continue from; by
-    default the state is checkpointed to the session's checkpoint folder,
-    which cuts the lineage each round and survives lost executors.
+    ``save(state, round)`` materialises a round's state durably and returns
+    the DataFrame to continue from; by default each state is checkpointed to
+    the session's checkpoint folder, which cuts the lineage (the plan stays
+    one round deep) and survives lost executors. The state keeps its hash
+    partitioning on the vertex id through the checkpoint, so the per-round
+    join with the edges (partitioned on src) needs no shuffle; only the
+    messages are shuffled to their receivers, pre-summed map-side.
+    ``start``/``start_round`` resume from a saved state.
     """
     spark = edges.sparkSession
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))

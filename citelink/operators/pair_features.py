@@ -4,16 +4,28 @@ Orientation matters throughout: the *target* side is compared against the
 *source* side (overlap counts count target tokens, the year gap is target
 minus source).
 
-Plan shape: the paper table is turned once into a node table (title tokens,
-abstract tokens, abstract vocabulary term set, authors, year); each pair row
-then meets its two node rows through two equi-joins on the ids and all five
-features are computed in-row with native array expressions. A paper that
-occurs in very many pairs is a skewed join key; adaptive execution splits
-that partition of the pair side and replicates the single node row.
+Plan shape. The paper table is turned once into a ``TextIndex``:
+
+* ``nodes``: one short row per paper (title tokens, size of the abstract's
+  in-vocabulary term set, authors, year);
+* ``terms``: one row per (paper, distinct abstract term) with the term's count
+  in the paper and its vocabulary membership.
+
+Each pair row meets its two node rows through equi-joins on the ids; the
+title overlap, author containment and year gap are computed in-row (titles are
+short). Abstracts can be thousands of tokens long, so their comparison is a
+join instead of an in-row array scan: the distinct pairs join the target's
+term rows, then the source's term rows on (source, term); a grouped sum gives
+the abstract overlap (target counts of shared terms) and the size of the
+in-vocabulary intersection (the cosine numerator). All work is linear in pairs
+x terms and runs in parallel; a paper that occurs in very many pairs is a
+skewed join key, which adaptive execution splits.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +33,9 @@ from citelink.functions import text as tx
 from citelink.operators import tokens
 
 PAPER_COLUMNS = ["title", "abstract", "authors", "year"]
+TEXT_FEATURE_NAMES = ["cosine_similarity", "num_of_same_words_in_title", "num_of_same_words_in_abstract",
+                      "have_same_authors", "year_gap"]
+_ABSTRACT_FEATURES = {"cosine_similarity", "num_of_same_words_in_abstract"}
 
 
 def _side(df: DataFrame, side: str, cols: list[str]) -> DataFrame:
@@ -44,54 +59,67 @@ def attach_papers(pairs: DataFrame, papers: DataFrame, how: str = "left") -> Dat
                       *[f"target_{c}" for c in PAPER_COLUMNS])
 
 
-def node_table(papers: DataFrame, vocab_cap: int = tokens.VOCABULARY_CAP) -> DataFrame:
-    """Per paper everything the text features compare.
+@dataclass
+class TextIndex:
+    """Per-paper text data the pair features compare (see module docstring)."""
+    nodes: DataFrame
+    terms: DataFrame
+    vocabulary: DataFrame
+    term_sets: DataFrame
 
-    Columns: paper_id, title_tokens, abstract_tokens (stop words removed,
-    repeats kept), abstract_set (distinct abstract terms inside the
-    vocabulary, sorted), set_size, authors, year.
-    """
-    tok = papers.select("paper_id",
-                        tx.terms(F.col("title")).alias("title_tokens"),
-                        tx.terms(F.col("abstract")).alias("abstract_tokens"),
-                        "authors", "year")
+
+def text_index(papers: DataFrame, vocab_cap: int = tokens.VOCABULARY_CAP) -> TextIndex:
+    """Build the ``TextIndex`` of a cleaned paper table."""
     counts = tokens.term_counts(papers, "abstract")
     vocab = tokens.vocabulary(counts, vocab_cap)
     sets = tokens.term_sets(counts, vocab)
-    empty = F.array().cast("array<string>")
-    return (tok.join(sets, "paper_id", "left")
-            .select("paper_id", "title_tokens", "abstract_tokens",
-                    F.coalesce("terms", empty).alias("abstract_set"),
-                    F.coalesce("term_count", F.lit(0)).alias("set_size"),
-                    "authors", "year"))
-
-
-FEATURE_EXPRESSIONS = {
-    "cosine_similarity": lambda: tx.set_cosine(
-        F.size(F.array_intersect("target_abstract_set", "source_abstract_set")),
-        F.col("target_set_size"), F.col("source_set_size")),
-    "num_of_same_words_in_title": lambda: tx.overlap_count(
-        F.col("target_title_tokens"), F.col("source_title_tokens")),
-    "num_of_same_words_in_abstract": lambda: tx.overlap_count(
-        F.col("target_abstract_tokens"), F.col("source_abstract_tokens")),
-    "have_same_authors": lambda: tx.either_contains(
-        F.col("target_authors"), F.col("source_authors")),
+    nodes = (papers.select("paper_id", tx.terms(F.col("title")).alias("title_tokens"), "authors", "year")
+             .join(sets.select("paper_id", "term_count"), "paper_id", "left")
+             .select("paper_id", "title_tokens", F.coalesce("term_count", F.lit(0)).alias("set_size"),
+                     "authors", "year"))
+    return TextIndex(nodes=nodes, terms=tokens.vocabulary_terms(counts, vocab), vocabulary=vocab,
+                     term_sets=sets)
+
+
+def abstract_matches(pairs: DataFrame, terms: DataFrame) -> DataFrame:
+    """Per distinct (source_id, target_id): abstract overlap and in-vocabulary intersection.
+
+    Pairs without any shared term get no row (read as 0 by the caller).
+    """
+    keys = (pairs.select("source_id", "target_id")
+            .filter(F.col("source_id").isNotNull() & F.col("target_id").isNotNull()).distinct())
+    tgt = terms.select(F.col("paper_id").alias("target_id"), "term", F.col("n").alias("_n"),
+                       F.col("in_vocab").alias("_v"))
+    src = terms.select(F.col("paper_id").alias("source_id"), "term")
+    return (keys.join(tgt, "target_id").join(src, ["source_id", "term"])
+            .groupBy("source_id", "target_id")
+            .agg(F.sum("_n").cast("int").alias("_abstract_overlap"), F.sum("_v").cast("int").alias("_inter")))
+
+
+_ROW_FEATURES = {
+    "cosine_similarity": lambda: tx.set_cosine(F.coalesce("_inter", F.lit(0)),
+                                               F.col("target_set_size"), F.col("source_set_size")),
+    "num_of_same_words_in_title": lambda: tx.overlap_count(F.col("target_title_tokens"),
+                                                           F.col("source_title_tokens")),
+    "num_of_same_words_in_abstract": lambda: F.coalesce("_abstract_overlap", F.lit(0)).cast("int"),
+    "have_same_authors": lambda: tx.either_contains(F.col("target_authors"), F.col("source_authors")),
     "year_gap": lambda: (F.col("target_year") - F.col("source_year")).cast("int"),
 }
 
 
-def text_features(pairs: DataFrame, nodes: DataFrame, features: list[str] | None = None) -> DataFrame:
+def text_features(pairs: DataFrame, index: TextIndex, features: list[str] | None = None) -> DataFrame:
     """The five text features of every pair row whose two papers are known.
 
     ``pairs`` needs source_id and target_id; other columns are carried along.
-    ``nodes`` is a ``node_table``. Repeated pair rows give repeated rows;
-    rows naming an unknown paper (or a null id) are left out.
+    Repeated pair rows give repeated rows; rows naming an unknown paper (or a
+    null id) are left out.
     """
-    names = features or list(FEATURE_EXPRESSIONS)
-    node_cols = [c for c in nodes.columns if c != "paper_id"]
-    src = _side(nodes, "source", node_cols)
-    tgt = _side(nodes, "target", node_cols)
+    names = features or TEXT_FEATURE_NAMES
+    node_cols = [c for c in index.nodes.columns if c != "paper_id"]
+    src = _side(index.nodes, "source", node_cols)
+    tgt = _side(index.nodes, "target", node_cols)
     joined = pairs.join(tgt, "target_id").join(src, "source_id")
+    if _ABSTRACT_FEATURES & set(names):
+        joined = joined.join(abstract_matches(pairs, index.terms), ["source_id", "target_id"], "left")
     rest = [c for c in pairs.columns if c not in ("source_id", "target_id")]
-    return joined.select("source_id", "target_id", *rest,
-                         *[FEATURE_EXPRESSIONS[n]().alias(n) for n in names])
+    return joined.select("source_id", "target_id", *rest, *[_ROW_FEATURES[n]().alias(n) for n in names])

@@ -30,8 +30,8 @@ def clean_papers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return papers.clean_papers(papers_raw(spark, tables_dir))
 
 
-def nodes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return pair_features.node_table(clean_papers(spark, tables_dir))
+def text_index(spark: SparkSession, tables_dir: str) -> pair_features.TextIndex:
+    return pair_features.text_index(clean_papers(spark, tables_dir))
 
 
 def citation_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -45,10 +45,10 @@ def valid_labelled_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def candidate_text_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Candidate pairs with the five text features and the citation label."""
-    feats = pair_features.text_features(candidate_pairs(spark, tables_dir), nodes(spark, tables_dir))
+    feats = pair_features.text_features(candidate_pairs(spark, tables_dir), text_index(spark, tables_dir))
     return labels.edge_label(feats, citations(spark, tables_dir))
 
 
 def labelled_text_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Labelled pairs (label 0/1) with the five text features, edge kept."""
-    return pair_features.text_features(valid_labelled_pairs(spark, tables_dir), nodes(spark, tables_dir))
+    return pair_features.text_features(valid_labelled_pairs(spark, tables_dir), text_index(spark, tables_dir))

@@ -60,9 +60,12 @@ where rank <= 262144""")
 
 def abstract_term_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Binary bag of words per paper: sorted distinct in-vocabulary abstract terms."""
-    nodes = tables.nodes(spark, tables_dir)
-    return nodes.select("paper_id", F.col("abstract_set").alias("terms"),
-                        F.col("set_size").cast("int").alias("term_count"))
+    cleaned = tables.clean_papers(spark, tables_dir)
+    index = pair_features.text_index(cleaned)
+    empty = F.array().cast("array<string>")
+    return (cleaned.select("paper_id").join(index.term_sets, "paper_id", "left")
+            .select("paper_id", F.coalesce("terms", empty).alias("terms"),
+                    F.coalesce("term_count", F.lit(0)).cast("int").alias("term_count")))
 
 
 ABSTRACT_TERM_SETS_SQL = ("with " + sql.NODES + """
@@ -71,7 +74,7 @@ select paper_id, abstract_set as terms, set_size::int as term_count from nodes""
 
 def _pair_feature(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     pairs = tables.candidate_pairs(spark, tables_dir)
-    return pair_features.text_features(pairs, tables.nodes(spark, tables_dir), [name])
+    return pair_features.text_features(pairs, tables.text_index(spark, tables_dir), [name])
 
 
 def _pair_feature_sql(expr: str, name: str) -> str:

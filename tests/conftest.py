@@ -1,3 +1,4 @@
+import datetime
 import math
 import os
 import tempfile
@@ -47,6 +48,8 @@ def scratch():
 
 
 def normalize(value, digits=9):
+    if isinstance(value, datetime.datetime) and value.tzinfo is not None:
+        return value.astimezone(datetime.timezone.utc).replace(tzinfo=None)
     if isinstance(value, float):
         if math.isnan(value):
             return "NaN"
