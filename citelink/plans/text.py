@@ -257,3 +257,10 @@ join clean_papers ct on ct.paper_id = p.target_id
 left join norms ns on ns.paper_id = p.source_id
 left join norms nt on nt.paper_id = p.target_id
 left join dots d on d.source_id = p.source_id and d.target_id = p.target_id""")
+
+
+def similar_abstract_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Paper pairs with abstract cosine >= 0.8, found by MinHash LSH and verified exactly."""
+    from citelink.operators import similarity
+    index = tables.text_index(spark, tables_dir)
+    return similarity.similar_pairs(index.term_sets.select("paper_id", "terms"))
