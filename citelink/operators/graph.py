@@ -11,9 +11,10 @@ state plus one message shuffle.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
+from contextlib import contextmanager
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -59,14 +60,31 @@ def vertices(edges: DataFrame) -> DataFrame:
     return (edges.select(F.explode(F.array("src", "dst")).alias("paper_id")).distinct())
 
 
-def _weighted_edges(edges: DataFrame, partitions: int) -> DataFrame:
-    """(src, dst, w): parallel edges merged, w = multiplicity / out-degree of src,
-    hash partitioned by src so the per-round join with the state needs no shuffle."""
+def _weighted_edges(edges: DataFrame) -> DataFrame:
+    """(src, dst, w): parallel edges merged, w = multiplicity / out-degree of src."""
     mult = edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("m"))
     od = edges.groupBy("src").agg(F.count(F.lit(1)).alias("od"))
-    return (mult.join(od, "src")
-            .select("src", "dst", (F.col("m") / F.col("od")).alias("w"))
-            .repartition(partitions, "src"))
+    return mult.join(od, "src").select("src", "dst", (F.col("m") / F.col("od")).alias("w"))
+
+
+@contextmanager
+def bucketed_edges(edges: DataFrame, buckets: int):
+    """The weighted edges written once as a table bucketed (and sorted) by src.
+
+    Every round joins the senders with this table on src; the bucketed scan is
+    already hash partitioned by src, so the edges are never shuffled again,
+    only the (much smaller) senders are. The table is written to the
+    session's warehouse, read back on executor loss instead of being
+    recomputed, and dropped when the run ends.
+    """
+    spark = edges.sparkSession
+    name = f"citelink_pagerank_edges_{uuid.uuid4().hex[:12]}"
+    (_weighted_edges(edges).write.bucketBy(buckets, "src").sortBy("src")
+     .mode("overwrite").saveAsTable(name))
+    try:
+        yield spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
 def _initial_state(edges: DataFrame, reset: float, partitions: int) -> DataFrame:
@@ -105,10 +123,10 @@ def pagerank_state(edges: DataFrame, tol: float = DEFAULT_TOL, reset: float = DE
     ``save(state, round)`` materialises a round's state durably and returns
     the DataFrame to continue from; by default each state is checkpointed to
     the session's checkpoint folder, which cuts the lineage (the plan stays
-    one round deep) and survives lost executors. The state keeps its hash
-    partitioning on the vertex id through the checkpoint, so the per-round
-    join with the edges (partitioned on src) needs no shuffle; only the
-    messages are shuffled to their receivers, pre-summed map-side.
+    one round deep) and survives lost executors. The edges sit in a table
+    bucketed by src (``bucketed_edges``), so a round shuffles only the
+    senders (active vertices), the messages (pre-summed map-side per
+    receiver) and the vertex state, never the edge list.
     ``start``/``start_round`` resume from a saved state.
     """
     spark = edges.sparkSession
@@ -119,15 +137,12 @@ def pagerank_state(edges: DataFrame, tol: float = DEFAULT_TOL, reset: float = DE
         def save(df: DataFrame, _round_no: int) -> DataFrame:
             return df.checkpoint(eager=True)
 
-    weighted = _weighted_edges(edges, partitions).persist(StorageLevel.MEMORY_AND_DISK)
     state = start if start is not None else save(_initial_state(edges, reset, partitions), 0)
     rounds = start_round
-    try:
+    with bucketed_edges(edges, partitions) as weighted:
         while (max_rounds is None or rounds < max_rounds) and _has_senders(state, tol):
             state = save(_round(state, weighted, tol, reset), rounds + 1)
             rounds += 1
-    finally:
-        weighted.unpersist()
     return state, rounds
 
 
