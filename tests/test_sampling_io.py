@@ -59,7 +59,7 @@ def test_feature_csv_round_trip(spark, scratch):
     def key(r):
         return tuple("NaN" if isinstance(v, float) and math.isnan(v) else v for v in r)
 
-    assert sorted(map(key, back)) == sorted(map(key, rows))
+    assert sorted(map(key, back), key=repr) == sorted(map(key, rows), key=repr)
 
 
 def test_pair_and_id_lists_round_trip(spark, scratch):
