@@ -44,7 +44,9 @@ def edge_label_undirected(pairs: DataFrame, citations: DataFrame, label: str = "
     hi = F.greatest("citing_id", "cited_id")
     linked = (valid_citations(citations).select(lo.alias("_lo"), hi.alias("_hi")).distinct()
               .withColumn("_hit", F.lit(1)))
-    cond = ((F.least("source_id", "target_id") == F.col("_lo"))
+    # least/greatest skip nulls, so a pair with one null id must not reach the keys
+    known = F.col("source_id").isNotNull() & F.col("target_id").isNotNull()
+    cond = (known & (F.least("source_id", "target_id") == F.col("_lo"))
             & (F.greatest("source_id", "target_id") == F.col("_hi")))
     return (pairs.join(linked, cond, "left")
             .select(*pairs.columns, F.coalesce("_hit", F.lit(0)).cast("int").alias(label)))
