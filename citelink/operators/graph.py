@@ -15,7 +15,7 @@ import uuid
 from collections.abc import Callable
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from citelink.session import checkpoint_dir
@@ -111,10 +111,6 @@ def _round(state: DataFrame, weighted: DataFrame, tol: float, reset: float) -> D
             .select("id", (F.col("rank") + gained).alias("rank"), gained.alias("delta"), "has_out"))
 
 
-def _has_senders(state: DataFrame, tol: float) -> bool:
-    return not state.filter((F.col("delta") > tol) & F.col("has_out")).isEmpty()
-
-
 def pagerank_state(edges: DataFrame, tol: float = DEFAULT_TOL, reset: float = DEFAULT_RESET,
                    max_rounds: int | None = None, start: DataFrame | None = None, start_round: int = 0,
                    save: Callable[[DataFrame, int], DataFrame] | None = None) -> tuple[DataFrame, int]:
@@ -123,10 +119,11 @@ def pagerank_state(edges: DataFrame, tol: float = DEFAULT_TOL, reset: float = DE
     ``save(state, round)`` materialises a round's state durably and returns
     the DataFrame to continue from; by default each state is checkpointed to
     the session's checkpoint folder, which cuts the lineage (the plan stays
-    one round deep) and survives lost executors. The edges sit in a table
-    bucketed by src (``bucketed_edges``), so a round shuffles only the
-    senders (active vertices), the messages (pre-summed map-side per
-    receiver) and the vertex state, never the edge list.
+    one round deep) and survives lost executors. The number of next-round
+    senders is observed while the state is written, so a round costs one job.
+    The edges sit in a table bucketed by src (``bucketed_edges``), so a round
+    shuffles only the senders (active vertices), the messages (pre-summed
+    map-side per receiver) and the vertex state, never the edge list.
     ``start``/``start_round`` resume from a saved state.
     """
     spark = edges.sparkSession
@@ -137,11 +134,22 @@ def pagerank_state(edges: DataFrame, tol: float = DEFAULT_TOL, reset: float = DE
         def save(df: DataFrame, _round_no: int) -> DataFrame:
             return df.checkpoint(eager=True)
 
-    state = start if start is not None else save(_initial_state(edges, reset, partitions), 0)
+    sending = F.sum(F.when((F.col("delta") > F.lit(tol)) & F.col("has_out"), 1).otherwise(0)).alias("senders")
+
+    def saved(df: DataFrame, round_no: int) -> tuple[DataFrame, int]:
+        seen = Observation(f"pagerank_round_{round_no}_{uuid.uuid4().hex[:8]}")
+        out = save(df.observe(seen, sending), round_no)
+        return out, int(seen.get.get("senders") or 0)
+
+    if start is None:
+        state, senders = saved(_initial_state(edges, reset, partitions), 0)
+    else:
+        state = start
+        senders = int(start.agg(sending).first()["senders"] or 0)
     rounds = start_round
     with bucketed_edges(edges, partitions) as weighted:
-        while (max_rounds is None or rounds < max_rounds) and _has_senders(state, tol):
-            state = save(_round(state, weighted, tol, reset), rounds + 1)
+        while senders > 0 and (max_rounds is None or rounds < max_rounds):
+            state, senders = saved(_round(state, weighted, tol, reset), rounds + 1)
             rounds += 1
     return state, rounds
 

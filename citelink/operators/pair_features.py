@@ -67,6 +67,12 @@ class TextIndex:
     vocabulary: DataFrame
     term_sets: DataFrame
 
+    def checkpointed(self) -> "TextIndex":
+        """The same index with nodes and terms checkpointed, for jobs that
+        compute features of several pair tables from one index."""
+        return TextIndex(nodes=self.nodes.checkpoint(eager=True), terms=self.terms.checkpoint(eager=True),
+                         vocabulary=self.vocabulary, term_sets=self.term_sets)
+
 
 def text_index(papers: DataFrame, vocab_cap: int = tokens.VOCABULARY_CAP) -> TextIndex:
     """Build the ``TextIndex`` of a cleaned paper table."""

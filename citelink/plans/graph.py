@@ -73,8 +73,10 @@ def pagerank_restartable(spark: SparkSession, tables_dir: str) -> DataFrame:
     ``pagerank_store.run`` with the same folder resumes from the last round.
     """
     edges = tables.citation_edges(spark, tables_dir)
-    ranks, _ = pagerank_store.run(edges, scratch_path(spark, "pagerank-state"))
-    return ranks
+    state_dir = scratch_path(spark, "pagerank-state")
+    ranks, _ = pagerank_store.run(edges, state_dir)
+    ranks.write.mode("overwrite").parquet(f"{state_dir}/ranks")
+    return spark.read.parquet(f"{state_dir}/ranks")
 
 
 PAGERANK_RESTARTABLE_SQL = PAGERANK_SQL

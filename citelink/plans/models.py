@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import time
 from dataclasses import dataclass, field
 
@@ -10,10 +11,12 @@ from pyspark.sql import functions as F
 
 from citelink.operators import evaluation, graph, labels, learning, pair_features
 from citelink.plans import tables
-from citelink.session import scratch_path
+from citelink.session import checkpoint_dir, scratch_path
 from citelink.sources import writers
 from citelink.sources.schemas import SUPERVISED_SLOTS, TEXT_SLOTS
 
+log = logging.getLogger("citelink.models")
+
 
 @dataclass
 class SupervisedData:
@@ -29,7 +32,8 @@ def supervised_data(spark: SparkSession, tables_dir: str) -> SupervisedData:
     Graph features come from the graph of positive training pairs, the same
     graph for both sides, so scoring sees the features training saw.
     """
-    index = tables.text_index(spark, tables_dir)
+    checkpoint_dir(spark)
+    index = tables.text_index(spark, tables_dir).checkpointed()
     labelled = tables.valid_labelled_pairs(spark, tables_dir)
     vertex = graph.vertex_features(labels.positive_edges(tables.labelled_pairs(spark, tables_dir)))
     train_text = pair_features.text_features(labelled, index)
@@ -88,6 +92,7 @@ def run_classifier(kind: str, data: SupervisedData, model_path: str | None = Non
     metrics = {}
     if evaluate:
         metrics = {"test": evaluation.report(test_pred), "train": evaluation.report(train_pred)}
+        log.info("%s fit %.1f s, score %.1f s, metrics %s", kind, fit_seconds, score_seconds, metrics)
     return ModelRun(kind, model, model_path, test_pred, train_pred, fit_seconds, score_seconds, metrics)
 
 
@@ -135,6 +140,7 @@ def run_clusterer(kind: str, rows: DataFrame, model_path: str | None = None, **o
     score_seconds = time.perf_counter() - start
     as_pred = clustered.withColumn("prediction", F.col("cluster").cast("double"))
     metrics = {"reference": evaluation.metrics(as_pred, "reference").first().asDict()}
+    log.info("%s fit %.1f s, score %.1f s, metrics %s", kind, fit_seconds, score_seconds, metrics)
     return ModelRun(kind, model, model_path, clustered, None, fit_seconds, score_seconds, metrics)
 
 

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from citelink.functions import text as tx
 from citelink.operators import approx, papers, profiles, sampling
 from citelink.plans import sql, tables
+from citelink.session import scratch_path
+from citelink.sources import readers, schemas, writers
 
 
 def citation_graph_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -117,12 +119,18 @@ def approx_vocabulary_top(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def node_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """500 citation endpoints drawn uniformly without replacement (seeded)."""
+    """500 citation endpoints drawn uniformly without replacement (seeded),
+    written one id per line and read back."""
     nodes = sampling.edge_nodes(tables.citations(spark, tables_dir))
-    return sampling.sample_nodes(nodes, sampling.DEFAULT_SAMPLE).select("paper_id")
+    path = scratch_path(spark, "node-sample")
+    writers.write_ids(sampling.sample_nodes(nodes, sampling.DEFAULT_SAMPLE), path)
+    return readers.read_ids(spark, path)
 
 
 def all_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every unordered pair of the 500 sampled citation endpoints."""
+    """Every unordered pair of the 500 sampled citation endpoints, written
+    space separated with a header and read back."""
     nodes = sampling.edge_nodes(tables.citations(spark, tables_dir))
-    return sampling.all_pairs(sampling.sample_nodes(nodes, sampling.DEFAULT_SAMPLE))
+    path = scratch_path(spark, "all-pairs")
+    writers.write_pairs(sampling.all_pairs(sampling.sample_nodes(nodes, sampling.DEFAULT_SAMPLE)), path)
+    return readers.read_pairs(spark, path, sep=" ", schema=schemas.CANDIDATE_PAIRS)

@@ -7,12 +7,17 @@ input tables.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citelink.functions import text as tx
 from citelink.operators import labels, pair_features, tokens
 from citelink.plans import sql, tables
+from citelink.session import scratch_path
+
+log = logging.getLogger("citelink.queries")
 
 
 def clean_papers(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -183,8 +188,11 @@ from candidate_pairs p"""
 
 
 def positive_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Training graph edges: labelled pairs with edge = 1 as src -> dst, repeats kept."""
-    return labels.positive_edges(tables.labelled_pairs(spark, tables_dir))
+    """Training graph edges: labelled pairs with edge = 1 as src -> dst, repeats kept,
+    written as an edge table and read back."""
+    path = scratch_path(spark, "positive-edges")
+    labels.positive_edges(tables.labelled_pairs(spark, tables_dir)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 POSITIVE_EDGES_SQL = """
@@ -216,7 +224,8 @@ where p.edge in (0, 1)""")
 def skip_invalid_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Candidate feature rows without a null or NaN feature (what a model can take)."""
     from citelink.operators import learning
-    kept, _ = learning.skip_invalid(tables.candidate_text_features(spark, tables_dir))
+    kept, removed = learning.skip_invalid(tables.candidate_text_features(spark, tables_dir))
+    log.info("feature rows removed for a null or NaN feature: %d", removed.count())
     return kept
 
 

@@ -21,10 +21,16 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def read_pairs(spark: SparkSession, path: str, sep: str = " ", labelled: bool = False,
-               schema: T.StructType | None = None) -> DataFrame:
-    """Read a delimited pair list with a header (Source Target [Edge])."""
+               schema: T.StructType | None = None, as_text: bool = False) -> DataFrame:
+    """Read a delimited pair list with a header (Source Target [Edge]).
+
+    ``as_text`` reads every column as a string (no conversion at all), for
+    files whose ids or labels are not clean integers.
+    """
     if schema is None:
         schema = schemas.LABELLED_PAIRS if labelled else schemas.CANDIDATE_PAIRS
+    if as_text:
+        schema = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
     return (spark.read.schema(schema).option("header", True).option("sep", sep)
             .option("mode", "PERMISSIVE").csv(path))
 

@@ -92,3 +92,12 @@ def test_points_round_trip(spark, scratch):
     assert readers.read_points(spark, os.path.join(scratch, "p")).count() == 2
     back = sorted(readers.read_labelled_points(spark, os.path.join(scratch, "lp")).collect(), key=lambda r: r[0])
     assert back[1]["x1"] == 0.5 and back[0]["label"] == 0 and math.isnan(back[0]["x1"])
+
+
+def test_pairs_as_text(spark, scratch):
+    path = os.path.join(scratch, "train.txt")
+    with open(path, "w") as f:
+        f.write("Source Target Edge\n1 2 1\n3 4 0\n")
+    df = readers.read_pairs(spark, path, labelled=True, as_text=True)
+    assert dict(df.dtypes) == {"source_id": "string", "target_id": "string", "edge": "string"}
+    assert sorted(map(tuple, df.collect())) == [("1", "2", "1"), ("3", "4", "0")]
