@@ -162,10 +162,19 @@ def model_class(kind: str):
     return _MODEL_CLASSES[kind]
 
 
-def training_input(assembled: DataFrame) -> DataFrame:
-    """Vectorised rows, checkpointed to the shared folder (lineage cut, reread on loss)."""
-    checkpoint_dir(assembled.sparkSession)
-    return with_vector(assembled).checkpoint(eager=True)
+def training_input(assembled: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Vectorised rows spread over ``partitions`` (default: the cluster's
+    parallelism) and checkpointed to the shared folder.
+
+    Feature tables are small next to the raw inputs, so adaptive execution
+    coalesces them into few partitions; the iterative solvers then scan them
+    with few tasks. An explicit round-robin repartition restores the
+    parallelism, and the checkpoint cuts the lineage (re-read on loss).
+    """
+    spark = assembled.sparkSession
+    checkpoint_dir(spark)
+    n = partitions or spark.sparkContext.defaultParallelism
+    return with_vector(assembled).repartition(n).checkpoint(eager=True)
 
 
 def fit(kind: str, train: DataFrame, **overrides):

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from citelink.operators import graph, labels, pagerank_store
 from citelink.plans import tables
