@@ -15,7 +15,7 @@ import uuid
 from collections.abc import Callable
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citelink.session import checkpoint_dir
@@ -120,7 +120,8 @@ def pagerank_state(edges: DataFrame, tol: float = DEFAULT_TOL, reset: float = DE
     the DataFrame to continue from; by default each state is checkpointed to
     the session's checkpoint folder, which cuts the lineage (the plan stays
     one round deep) and survives lost executors. The number of next-round
-    senders is observed while the state is written, so a round costs one job.
+    senders is counted from the saved state (a scan of the materialised
+    round, not a recomputation).
     The edges sit in a table bucketed by src (``bucketed_edges``), so a round
     shuffles only the senders (active vertices), the messages (pre-summed
     map-side per receiver) and the vertex state, never the edge list.
@@ -136,16 +137,18 @@ def pagerank_state(edges: DataFrame, tol: float = DEFAULT_TOL, reset: float = DE
 
     sending = F.sum(F.when((F.col("delta") > F.lit(tol)) & F.col("has_out"), 1).otherwise(0)).alias("senders")
 
+    def count_senders(df: DataFrame) -> int:
+        return int(df.agg(sending).first()["senders"] or 0)
+
     def saved(df: DataFrame, round_no: int) -> tuple[DataFrame, int]:
-        seen = Observation(f"pagerank_round_{round_no}_{uuid.uuid4().hex[:8]}")
-        out = save(df.observe(seen, sending), round_no)
-        return out, int(seen.get.get("senders") or 0)
+        out = save(df, round_no)
+        return out, count_senders(out)
 
     if start is None:
         state, senders = saved(_initial_state(edges, reset, partitions), 0)
     else:
         state = start
-        senders = int(start.agg(sending).first()["senders"] or 0)
+        senders = count_senders(start)
     rounds = start_round
     with bucketed_edges(edges, partitions) as weighted:
         while senders > 0 and (max_rounds is None or rounds < max_rounds):
