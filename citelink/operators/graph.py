@@ -3,10 +3,10 @@
 Edges are ``(src, dst)`` rows; repeated rows are parallel edges and self loops
 count. Degrees are grouped counts (partial aggregation absorbs hot vertices);
 PageRank is the convergent delta iteration written as a join plus a grouped
-sum per round, with the vertex state checkpointed each round to cut lineage.
+sum per round, with the vertex state written each round to cut lineage.
 The number of rounds is data dependent (vertices fall silent once their
-delta drops to the tolerance); each round is one small job over the vertex
-state plus one message shuffle.
+delta drops to the tolerance); each round's only shuffle carries the
+messages.
 """
 
 from __future__ import annotations
@@ -111,30 +111,63 @@ def _round(state: DataFrame, weighted: DataFrame, tol: float, reset: float) -> D
             .select("id", (F.col("rank") + gained).alias("rank"), gained.alias("delta"), "has_out"))
 
 
+@contextmanager
+def _state_tables(spark, buckets: int):
+    """A ``save`` for ``pagerank_state`` that writes each round's vertex state
+    as a table bucketed by id, and the names of the tables it made.
+
+    Reading the next round from a table bucketed like the edges means the
+    state and the senders keep their hash partitioning: a round then shuffles
+    only the messages. The table written in a round is kept until the next
+    one is complete; all of them are dropped when the run ends.
+    """
+    made: list[str] = []
+
+    def save(df: DataFrame, _round_no: int) -> DataFrame:
+        name = f"citelink_pagerank_state_{uuid.uuid4().hex[:12]}"
+        df.write.bucketBy(buckets, "id").mode("overwrite").saveAsTable(name)
+        made.append(name)
+        while len(made) > 2:
+            spark.sql(f"DROP TABLE IF EXISTS {made.pop(0)}")
+        return spark.table(name)
+
+    try:
+        yield save
+    finally:
+        for name in made:
+            spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
 def pagerank_state(edges: DataFrame, tol: float = DEFAULT_TOL, reset: float = DEFAULT_RESET,
                    max_rounds: int | None = None, start: DataFrame | None = None, start_round: int = 0,
                    save: Callable[[DataFrame, int], DataFrame] | None = None) -> tuple[DataFrame, int]:
     """Run delta rounds until nothing is sent; return (unscaled state, rounds run).
 
     ``save(state, round)`` materialises a round's state durably and returns
-    the DataFrame to continue from; by default each state is checkpointed to
-    the session's checkpoint folder, which cuts the lineage (the plan stays
-    one round deep) and survives lost executors. The number of next-round
-    senders is counted from the saved state (a scan of the materialised
-    round, not a recomputation).
-    The edges sit in a table bucketed by src (``bucketed_edges``), so a round
-    shuffles only the senders (active vertices), the messages (pre-summed
-    map-side per receiver) and the vertex state, never the edge list.
-    ``start``/``start_round`` resume from a saved state.
+    the DataFrame to continue from, which cuts the lineage (the plan stays one
+    round deep) and survives lost executors. By default each round's state is
+    written as a table bucketed by id in the session's warehouse (see
+    ``_state_tables``) and the final state is checkpointed to the session's
+    checkpoint folder. The edges sit in a table bucketed by src
+    (``bucketed_edges``), so a round shuffles only the messages (pre-summed
+    map-side per receiver), never the edge list or the vertex state.
+    The number of next-round senders is counted from the saved state (a
+    pruned scan of two columns). ``start``/``start_round`` resume from a saved
+    state.
     """
     spark = edges.sparkSession
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     if save is None:
         checkpoint_dir(spark)
+        with _state_tables(spark, partitions) as table_save:
+            state, rounds = _rounds(edges, tol, reset, max_rounds, start, start_round, table_save, partitions)
+            return state.checkpoint(eager=True), rounds
+    return _rounds(edges, tol, reset, max_rounds, start, start_round, save, partitions)
 
-        def save(df: DataFrame, _round_no: int) -> DataFrame:
-            return df.checkpoint(eager=True)
 
+def _rounds(edges: DataFrame, tol: float, reset: float, max_rounds: int | None, start: DataFrame | None,
+            start_round: int, save: Callable[[DataFrame, int], DataFrame],
+            partitions: int) -> tuple[DataFrame, int]:
     sending = F.sum(F.when((F.col("delta") > F.lit(tol)) & F.col("has_out"), 1).otherwise(0)).alias("senders")
 
     def count_senders(df: DataFrame) -> int:
