@@ -113,5 +113,6 @@ def flags(blob: bytes, count: int) -> np.ndarray:
 
 def block_bounds(values: np.ndarray, shift: int) -> tuple[np.ndarray, np.ndarray]:
     """The blocks (value >> shift) that sorted values fall in, and the n + 1 bounds of each one's values."""
-    blocks, at = np.unique(values >> values.dtype.type(shift), return_index=True)
-    return blocks, np.append(at, len(values))
+    blocks = values >> values.dtype.type(shift)
+    at = np.flatnonzero(np.append(True, blocks[1:] != blocks[:-1])) if len(values) else np.zeros(0, np.int64)
+    return blocks[at], np.append(at, len(values))

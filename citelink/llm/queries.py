@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citelink.llm import repeated_passages
+from citelink.llm import bpe, repeated_passages
 
 
 def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -16,3 +16,10 @@ def repeated_passage_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document: words, words removed as repeats of earlier passages, digest of the words kept."""
     kept = repeated_passages.remove_repeated_passages(_documents(spark, tables_dir))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def token_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: number of BPE ids, digest of the ids and of the text that they decode to."""
+    decoded = bpe.decode(bpe.encode(_documents(spark, tables_dir)))
+    return decoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+                          F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -110,7 +110,7 @@ def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "
     def cells(chunk: int, table: pa.Table) -> Iterator[pa.RecordBatch]:
         windows = _Windows(table, window)
         for row in range(depth):
-            values = np.unique(windows.cells(row, width))
+            values = words.distinct(windows.cells(row, width))
             blocks, bounds = chunks.block_bounds(values, BLOCK_BITS)
             local = (values & np.uint64((1 << BLOCK_BITS) - 1)).astype(np.uint32)
             yield _batch(row=pa.array([row] * len(blocks), pa.int32()), block=pa.array(blocks.astype(np.int64)),

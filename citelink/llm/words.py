@@ -21,7 +21,7 @@ WHITE_SPACE[[9, 10, 11, 12, 13, 32]] = True
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
-SLICE = 1 << 20
+SLICE = 1 << 16
 
 
 def text_bytes(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
@@ -131,6 +131,14 @@ def window_starts(word_rows: np.ndarray, size: int) -> np.ndarray:
     return ranges(word_rows[:-1], np.maximum(np.diff(word_rows) - size + 1, 0))
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """Sorted distinct values; by sorting, which is many times faster than ``numpy.unique`` with its hash table."""
+    values = np.sort(values)
+    new = np.ones(len(values), bool)
+    new[1:] = values[1:] != values[:-1]
+    return values[new]
+
+
 def ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """start, start + 1, ... for each pair of start and count, one after the other."""
     before = np.cumsum(counts) - counts
