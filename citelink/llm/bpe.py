@@ -68,13 +68,36 @@ class Vocabulary:
         self.starts = np.cumsum(self.sizes) - self.sizes
         self.bytes = np.frombuffer(b"".join(pieces.get(i, b"") for i in range(len(self.sizes))), np.uint8)
 
-    def encode(self, found: list[bytes]) -> list[list[int]]:
-        """Ids of each word. Words with special tokens or letters beyond U+00FF go to the general tokenizer."""
-        rare = [i for i, x in enumerate(found) if self.fast is None or b"<|" in x or max(x, default=0) > 0xC3]
-        ids: list = [None] * len(found)
-        for i, x in zip(rare, self.tokenizer.encode_batch([found[i].decode() for i in rare], add_special_tokens=False)):
-            ids[i] = x.ids
-        return [self.fast.encode_ordinary(x.decode()) if y is None else y for x, y in zip(found, ids)]
+    def encode(self, found: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """How many ids each word has, and the ids of all words.
+
+        Most words start with a space and have letters up to U+00FF. They can follow
+        one another in one text without changing each other's ids. All others,
+        such as the first words of texts, go to the general tokenizer one by one.
+        """
+        data, rows = words.text_bytes(found.cast(pa.large_string()))
+        odd = data > 0xC3
+        odd[:-1] |= (data[:-1] == ord("<")) & (data[1:] == ord("|"))
+        odds = np.concatenate([[0], np.cumsum(odd)])
+        plain = (np.diff(odds[rows]) == 0) & (data[rows[:-1]] == 32) & (self.fast is not None)
+        lengths, sizes = np.diff(rows), np.zeros(len(found), np.int64)
+        parts = []
+        for at in range(0, len(found), 1 << 15):
+            here = at + np.flatnonzero(plain[at:at + (1 << 15)])
+            if len(here):
+                joined = data[words.ranges(rows[here], lengths[here])]
+                ids = np.array(self.fast.encode_ordinary(str(joined.data, "utf-8")), np.uint32)
+                ends = np.searchsorted(np.cumsum(self.sizes[ids]), np.cumsum(lengths[here]), side="left") + 1
+                sizes[here] = np.diff(ends, prepend=0)
+                parts.append(ids)
+        rare = np.flatnonzero(~plain)
+        general = [x.ids for x in self.tokenizer.encode_batch(found.take(pa.array(rare)).cast(pa.string()).to_pylist(), add_special_tokens=False)]
+        sizes[rare] = [len(x) for x in general]
+        starts, flat = np.cumsum(sizes) - sizes, np.zeros(int(sizes.sum()), np.uint32)
+        for which, ids in ((plain, parts), (~plain, general)):
+            if len(ids):
+                flat[words.ranges(starts[which], sizes[which])] = np.concatenate(ids)
+        return sizes, flat
 
     def decode(self, ids: np.ndarray, rows: np.ndarray) -> pa.Array:
         """The text of each row of ids; bytes that are no UTF-8 become replacement characters."""
@@ -90,7 +113,7 @@ class Vocabulary:
 
 
 @lru_cache(maxsize=2)
-def _vocabulary(definition: str) -> Vocabulary:
+def vocabulary(definition: str) -> Vocabulary:
     return Vocabulary(definition)
 
 
@@ -149,20 +172,19 @@ def block_shift(size: int) -> int:
     return 64 - max(1, (size // (8 * WORDS_PER_BLOCK)).bit_length())
 
 
-def table_words(group: pa.Table) -> tuple[list[bytes], list[np.ndarray]]:
+def table_words(group: pa.Table) -> tuple[pa.Array, list[np.ndarray]]:
     """The distinct words that a block of the word table received, and for each message the indexes of its words."""
     sent = []
     for blob, sizes in zip(group["words"].to_pylist(), group["sizes"].to_pylist()):
         ends = np.concatenate([[0], np.cumsum(chunks.expand(sizes, np.uint32), dtype=np.int64)])
         sent.append(pa.Array.from_buffers(pa.large_binary(), len(ends) - 1, [None, pa.py_buffer(ends), pa.py_buffer(chunks.expand(blob, np.uint8))]))
     table = pa.chunked_array(sent).combine_chunks().dictionary_encode()
-    return table.dictionary.to_pylist(), np.split(table.indices.to_numpy(), np.cumsum([len(x) for x in sent])[:-1])
+    return table.dictionary, np.split(table.indices.to_numpy(), np.cumsum([len(x) for x in sent])[:-1])
 
 
-def answers(group: pa.Table, ids: list[list[int]], sent: list[np.ndarray]) -> pa.Table:
+def answers(group: pa.Table, sizes: np.ndarray, flat: np.ndarray, sent: list[np.ndarray]) -> pa.Table:
     """Return to each chunk the ids of its words, in the order in which it sent them."""
-    sizes = np.array([len(x) for x in ids])
-    flat, starts = np.concatenate([np.array(x, np.uint32) for x in (ids or [[]])]), np.cumsum(sizes) - sizes
+    starts = np.cumsum(sizes) - sizes
     return pa.table({"chunk": group["chunk"], "hash_block": group["block"],
                      "sizes": pa.array([chunks.squeeze(sizes[x].astype(np.uint32)) for x in sent], pa.binary()),
                      "ids": pa.array([chunks.squeeze(flat[words.ranges(starts[x], sizes[x])]) for x in sent], pa.binary())})
@@ -185,7 +207,7 @@ def encode(docs: DataFrame, key: str = "doc_id", text: str = "text", tokenizer:
 
     def encode_words(_: tuple, group: pa.Table) -> pa.Table:
         found, sent = table_words(group)
-        return answers(group, _vocabulary(definition.value).encode(found), sent)
+        return answers(group, *vocabulary(definition.value).encode(found), sent)
 
     def place(packed_rows: pa.Table, found: pa.Table) -> pa.Table:
         out = [pa.table([pa.array([], pa.int64()), pa.array([], pa.binary())], ["key", "ids"])]
@@ -213,7 +235,7 @@ def decode(encoded: DataFrame, ids: str = "ids", tokenizer: str | None = None) -
             flat = np.frombuffer(data, "<u4") if data is not None else np.zeros(0, np.uint32)
             for a in range(0, len(column), 500):
                 own = rows[a:a + 501]
-                texts = _vocabulary(definition.value).decode(flat[own[0]:own[-1]], own - own[0])
+                texts = vocabulary(definition.value).decode(flat[own[0]:own[-1]], own - own[0])
                 yield pa.RecordBatch.from_arrays([*(x.slice(a, 500) for x in part.columns), texts], [*part.schema.names, "decoded"])
 
     kept = encoded.drop("decoded")

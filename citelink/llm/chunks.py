@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from citelink.session import scratch_path
 
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 8 << 20
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -66,7 +66,7 @@ def pack(docs: DataFrame, key: str = "doc_id", text: str = "text", size: int = C
 def _packed(chunk: int, parts: list[pa.RecordBatch]) -> pa.RecordBatch:
     table = pa.Table.from_batches(parts).combine_chunks()
     sink = pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 1))) as out:
+    with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 3))) as out:
         out.write_table(table)
     return pa.RecordBatch.from_arrays([pa.array([chunk]), pa.array([sink.getvalue().to_pybytes()], pa.binary())], ["chunk", "blob"])
 

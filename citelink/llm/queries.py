@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citelink.llm import bpe, repeated_passages
+from citelink.llm import bpe, near_duplicates, quality, repeated_passages, token_files, toxicity
+from citelink.session import scratch_path
 
 
 def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -23,3 +24,30 @@ def token_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     decoded = bpe.decode(bpe.encode(_documents(spark, tables_dir)))
     return decoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
                           F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def token_file_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all documents' ids to Huffman-coded files and read back place, length and checksum of each document."""
+    path = scratch_path(spark, "token-files")
+    token_files.write_tokens(_documents(spark, tables_dir), path)
+    return token_files.read_tokens(spark, path).select(F.col("key").alias("doc_id"), "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def quality_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: measurements, failed rules as bits, and the verdicts of the first and the current policy."""
+    ledger = quality.rule_ledger(_documents(spark, tables_dir))
+    return ledger.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                         (~quality.passes("1")).alias("base_failed"), quality.passes("2").alias("kept"), "n_lines", "failed")
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score all documents with a model learned from four fifths of the labels; the rest is held out by checksum of the id."""
+    docs, labels = _documents(spark, tables_dir), spark.read.parquet(f"{tables_dir}/labels.parquet")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    scored = toxicity.score(docs, toxicity.train(docs, labels.where(~held_out)))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: its number of 4-word shingles, its group of near duplicates, and whether it stands for the group."""
+    return near_duplicates.near_duplicate_groups(_documents(spark, tables_dir), shingle_words=4)

@@ -105,7 +105,7 @@ def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "
     than key and text are not read.
     """
     width = min(56, max(BLOCK_BITS, chunks.text_size(docs, text).bit_length()))
-    packed = chunks.stored(chunks.pack(docs, key, text), "passages")
+    packed = chunks.stored(chunks.pack(docs, key, text, size=4 << 20), "passages")
 
     def cells(chunk: int, table: pa.Table) -> Iterator[pa.RecordBatch]:
         windows = _Windows(table, window)

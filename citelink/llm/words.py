@@ -8,6 +8,7 @@ word is a few array operations instead of a Python object.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -40,6 +41,16 @@ def text_bytes(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarr
     return np.frombuffer(data, np.uint8)[rows[0]:rows[-1]], rows - rows[0]
 
 
+def slices(column: pa.Array, size: int = 4 << 20) -> Iterator[pa.Array]:
+    """The column in stretches of about ``size`` bytes, so that work arrays stay small whatever the batch holds."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    at = 0
+    while at < len(column):
+        to = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + size, side="right")))
+        yield column.slice(at, to - at)
+        at = to
+
+
 def text_column(data: np.ndarray, rows: np.ndarray) -> pa.Array:
     """The reverse of ``text_bytes``."""
     return pa.Array.from_buffers(pa.large_string(), len(rows) - 1,
