@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citelink.llm import bpe, near_duplicates, quality, repeated_passages, token_files, toxicity
+from citelink.llm import bpe, decontamination, near_duplicates, personal_data, pseudo_likelihood, quality, repeated_passages, secret_scan, token_files, toxicity
 from citelink.session import scratch_path
 
 
@@ -51,3 +51,39 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document: its number of 4-word shingles, its group of near duplicates, and whether it stands for the group."""
     return near_duplicates.near_duplicate_groups(_documents(spark, tables_dir), shingle_words=4)
+
+
+def leaked_test_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of documents and benchmark items that they contain, with the evidence."""
+    return decontamination.find_test_items(_documents(spark, tables_dir), spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
+
+
+def _spans_text(spans: Column) -> Column:
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def _span_report(found: DataFrame, kinds: list[str], base: Column) -> DataFrame:
+    """Count the spans of each base kind, digest the base spans, and list all spans."""
+    def count(kind: str) -> Column:
+        return F.size(F.filter(base, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select("doc_id", *map(count, kinds), F.sha2(_spans_text(base), 256).alias("base_sha256"), _spans_text(F.col("spans")).alias("spans"))
+
+
+def secrets_in_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: number of assigned, access and hex secrets, their digest, and all spans found."""
+    kinds = ["assign", "access", "hex"]
+    return _span_report(secret_scan.find_secrets(_documents(spark, tables_dir)), kinds, F.filter("spans", lambda s: s["kind"].isin(kinds)))
+
+
+def personal_data_in_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: number of addresses, cards and phone numbers with a valid form, their digest, and all spans found."""
+    docs = _documents(spark, tables_dir)
+    found = personal_data.find_personal_data(docs, personal_data.train(docs))
+    return _span_report(found, list(personal_data.KINDS), F.filter("spans", lambda s: s["exact"]))
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: pseudo-log-likelihood under a model trained on all documents."""
+    docs = _documents(spark, tables_dir)
+    return pseudo_likelihood.score(docs, pseudo_likelihood.train(docs))

@@ -1,12 +1,70 @@
-"""From raw documents to a cleaned, encoded training corpus, one stored stage after another."""
+"""From raw documents to a cleaned, encoded training corpus, one stored stage after another.
+
+Each stage takes the documents that the one before it left. All but the last
+return the columns of the documents table.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from citelink.llm import bpe, decontamination, near_duplicates, personal_data, quality
 from citelink.session import scratch_path
 
-STAGES = []
+
+def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents that the current quality policy accepts. Rows without an id cannot be followed and go."""
+    ledger = quality.rule_ledger(docs.withColumn("row", F.struct(*docs.columns)), key="row")
+    return ledger.where(quality.passes("2")).select("row.*").where("doc_id is not null")
+
+
+def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """One document of each group of near duplicates, by five-word shingles and a similarity of 0.8."""
+    kept = near_duplicates.near_duplicate_groups(docs).where("kept").select("doc_id").distinct()
+    # rows that share an id are one document: any one of them stands for it
+    repeated = docs.groupBy("doc_id").count().where("count > 1").select("doc_id")
+    single = docs.join(kept, "doc_id", "left_semi").join(repeated, "doc_id", "left_anti")
+    return single.unionByName(docs.join(kept, "doc_id", "left_semi").join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])).select(docs.columns)
+
+
+def drop_leaked_tests(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents without any benchmark item in them."""
+    found = decontamination.find_test_items(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+
+
+def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """All documents, with personal data in their texts replaced by its kind; ``n_chars`` follows the text."""
+    model, columns = personal_data.train(docs), docs.columns
+    rows = docs.select(F.struct(*docs.columns).alias("row"), "text")
+    found = personal_data.find_personal_data(rows, model, key="row").select("row.*", "spans")
+
+    def masked(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in parts:
+            texts = [personal_data.mask(text, spans) for text, spans in zip(part.column("text").to_pylist(), part.column("spans").to_pylist())]
+            yield part.set_column(part.schema.get_field_index("text"), "text", pa.array(texts, pa.string())).select(columns)
+
+    out = found.mapInArrow(masked, docs.schema)
+    return out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else out
+
+
+def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Token ids of every document, and the text that they decode to."""
+    decoded = bpe.decode(bpe.encode(docs))
+    return decoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "ids", "decoded")
+
+
+STAGES = [
+    ("quality", keep_good_texts),
+    ("near_duplicates", keep_one_of_near_duplicates),
+    ("decontamination", drop_leaked_tests),
+    ("personal_data", mask_personal_data),
+    ("encoding", encode_texts),
+]
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
