@@ -26,9 +26,11 @@ from citelink.llm import words
 from citelink.llm.chunks import stored
 from citelink.llm.components import connected_components
 
-SKETCH = 32
-#: Least share of a sketch that two documents of similarity 0.8 have in common: over five standard deviations below 0.8.
-COMMON = 0.4
+SKETCH = 64
+#: Least share of a sketch that two documents of similarity 0.8 have in common: four standard deviations below 0.8.
+COMMON = 0.6
+#: Values of each sketch that estimate a similarity, and how far the estimate may fall short: again four deviations.
+COMPARED, SHORT = 24, 0.33
 
 
 def shingle_sets(column: pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -73,16 +75,16 @@ def _inverted_lists(classes: DataFrame) -> DataFrame:
 
 def _estimate(a: Column, b: Column) -> Column:
     """Similarity as seen in the sketch of the union, which is the smallest part of both sketches together."""
-    union = F.slice(F.array_sort(F.array_union(a, b)), 1, SKETCH)
+    union = F.slice(F.array_sort(F.array_union(a, b)), 1, COMPARED)
     return F.size(F.array_intersect(union, F.array_intersect(a, b))) / F.size(union)
 
 
 def _confirm(pairs: DataFrame, classes: DataFrame, docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose full shingle sets reach the similarity."""
-    own = classes.select("key", "n", "sketch")
+    own = classes.select("key", "n", F.slice("sketch", 1, COMPARED).alias("sketch"))
     side = lambda name: own.select(F.col("key").alias(name), F.col("n").alias(f"n_{name}"), F.col("sketch").alias(f"sketch_{name}"))
     likely = stored(pairs.join(side("a"), "a").join(side("b"), "b")
-                    .where((100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")) & (_estimate(F.col("sketch_a"), F.col("sketch_b")) >= percent / 100 - 0.3))
+                    .where((100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")) & (_estimate(F.col("sketch_a"), F.col("sketch_b")) >= percent / 100 - SHORT))
                     .select("a", "b").distinct(), "likely-pairs")
     wanted = likely.select(F.explode(F.array("a", "b")).alias("key")).distinct()
     texts = docs.join(wanted, "key", "left_semi")

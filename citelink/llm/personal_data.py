@@ -104,12 +104,20 @@ def hash_text(text: str) -> int:
 
 
 def learn(mentions: Mentions, labels: np.ndarray, passes: int = 30) -> dict[str, np.ndarray]:
-    """Piecewise training: the word potentials by logistic regression, the edge potentials from label pairs."""
+    """Piecewise training: the word potentials by logistic regression, the edge potentials from label pairs.
+
+    An unlabelled word that resembles a labelled one of its document may be what the
+    patterns missed. Such words are for the field to decide and teach it nothing.
+    """
     size = len(KINDS) + 1
+    open_words = np.zeros(len(labels), bool)
+    for a, b in ((0, 1), (1, 0)):
+        open_words[mentions.similar[:, a][(labels[mentions.similar[:, a]] == 0) & (labels[mentions.similar[:, b]] > 0)]] = True
+    taught = np.flatnonzero(~open_words)
     weights, squares = np.zeros((FEATURES, size)), np.full((FEATURES, size), 1e-3)
     wanted = np.eye(size)[labels]
     for _ in range(passes):
-        for own in np.array_split(np.arange(len(labels)), 1 + len(labels) // 512):
+        for own in np.array_split(taught, 1 + len(taught) // 512):
             scores = weights[mentions.features[own]].sum(axis=1)
             scores = np.exp(scores - scores.max(axis=1, keepdims=True))
             slope = np.zeros_like(weights)
@@ -119,6 +127,7 @@ def learn(mentions: Mentions, labels: np.ndarray, passes: int = 30) -> dict[str,
 
     def edge(pairs: np.ndarray) -> np.ndarray:
         joint = np.full((size, size), 0.1) + np.eye(size)
+        pairs = pairs[~open_words[pairs].any(axis=1)]
         np.add.at(joint, (labels[pairs[:, 0]], labels[pairs[:, 1]]), 1)
         joint = joint + joint.T
         for _ in range(100):  # scaled to even margins, only the interaction is left
