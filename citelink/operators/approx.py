@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,44 +22,12 @@ def degree_quantiles(degrees: DataFrame, col: str = "in_degree", quantiles=QUANT
             .select(F.col("r.q").alias("q"), F.col("r.value").cast("bigint").alias("value")))
 
 
-def _reduce(counts: pd.Series, k: int) -> pd.Series:
-    """Misra-Gries reduction: keep at most k counters, lowering all by the (k+1)-th largest."""
-    if len(counts) <= k:
-        return counts
-    cut = counts.nlargest(k + 1).iloc[-1]
-    kept = counts - cut
-    return kept[kept > 0]
-
-
-def frequent_items_summary(terms: DataFrame, col: str = "term", counters: int = 2000) -> DataFrame:
-    """Per input partition a Misra-Gries summary of at most ``counters`` (term, count) rows.
-
-    Each task streams its Arrow batches through the summary, so its memory
-    is bounded by ``counters`` plus one batch; a counter undercounts its term
-    by at most (partition rows) / (counters + 1).
-    """
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="int64")
-        for batch in batches:
-            counts = batch[col].value_counts()
-            summary = _reduce(summary.add(counts, fill_value=0).astype("int64"), counters)
-        yield pd.DataFrame({col: summary.index.astype(str), "count": summary.values.astype("int64")})
-
-    return terms.select(col).mapInPandas(summarise, f"{col} string, count bigint")
-
-
-def frequent_terms(terms: DataFrame, top: int = 1000, counters: int = 2000, col: str = "term") -> DataFrame:
+def frequent_terms(terms: DataFrame, top: int = 1000, counters: int = 1 << 16, col: str = "term") -> DataFrame:
     """Estimated ``top`` most frequent values of ``col`` with estimated counts.
 
-    Partition summaries are merged by a grouped sum and one more Misra-Gries
-    reduction (the (counters+1)-th largest merged count is a bounded top-n);
-    every estimate is at most N / (counters + 1) below the true count, N the
-    number of input rows, and never above it.
+    One pass with a frequent-items sketch of at most ``counters`` entries per
+    task; estimates are off by a few parts in ``counters`` of all rows at most.
     """
-    merged = frequent_items_summary(terms, col, counters).groupBy(col).agg(F.sum("count").alias("c"))
-    cut = (merged.orderBy(F.col("c").desc()).limit(counters + 1)
-           .agg(F.when(F.count(F.lit(1)) > counters, F.min("c")).otherwise(F.lit(0)).alias("cut")))
-    reduced = merged.select(col, (F.col("c") - cut.scalar()).alias("estimated_occurrences"))
-    return (reduced.filter(F.col("estimated_occurrences") > 0)
-            .orderBy(F.col("estimated_occurrences").desc(), F.col(col).asc()).limit(top)
-            .select(col, F.col("estimated_occurrences").cast("bigint")))
+    found = terms.agg(F.expr(f"approx_top_k({col}, {top}, {counters})").alias("found"))
+    return (found.select(F.explode("found").alias("f"))
+            .select(F.col("f.item").alias(col), F.col("f.count").cast("bigint").alias("estimated_occurrences")))

@@ -25,7 +25,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from citelink.session import checkpoint_dir
+from citelink.session import checkpoint_dir, stored
 
 SEED = 1
 
@@ -158,23 +158,27 @@ _MODEL_CLASSES = {
 }
 
 
+#: Feature rows that one training task takes on average.
+ROWS_PER_PARTITION = 250_000
+
+
 def model_class(kind: str):
     return _MODEL_CLASSES[kind]
 
 
-def training_input(assembled: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Vectorised rows spread over ``partitions`` (default: the cluster's
-    parallelism) and checkpointed to the shared folder.
+def training_input(assembled: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
+    """Vectorised rows, spread over partitions and checkpointed to the shared folder.
 
-    Feature tables are small next to the raw inputs, so adaptive execution
-    coalesces them into few partitions; the iterative solvers then scan them
-    with few tasks. An explicit round-robin repartition restores the
-    parallelism, and the checkpoint cuts the lineage (re-read on loss).
+    Tree models and k-means draw samples within each partition, so the split
+    decides about the model. It follows from the rows alone: their number sets
+    the partition count, their values the partition and the order. Any cluster
+    then learns the same model.
     """
-    spark = assembled.sparkSession
-    checkpoint_dir(spark)
-    n = partitions or spark.sparkContext.defaultParallelism
-    return with_vector(assembled).repartition(n).checkpoint(eager=True)
+    checkpoint_dir(assembled.sparkSession)
+    rows = stored(with_vector(assembled), "training-rows")
+    partitions = 8 + rows.count() // rows_per_partition
+    values = [c for c in rows.columns if c != "vec"]
+    return rows.repartition(partitions, F.xxhash64(*values)).sortWithinPartitions(*values).checkpoint(eager=True)
 
 
 def fit(kind: str, train: DataFrame, **overrides):

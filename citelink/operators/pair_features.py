@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 
 from citelink.functions import text as tx
 from citelink.operators import tokens
+from citelink.session import stored
 
 PAPER_COLUMNS = ["title", "abstract", "authors", "year"]
 TEXT_FEATURE_NAMES = ["cosine_similarity", "num_of_same_words_in_title", "num_of_same_words_in_abstract",
@@ -76,15 +77,16 @@ class TextIndex:
 
 def text_index(papers: DataFrame, vocab_cap: int = tokens.VOCABULARY_CAP) -> TextIndex:
     """Build the ``TextIndex`` of a cleaned paper table."""
-    counts = tokens.term_counts(papers, "abstract")
-    vocab = tokens.vocabulary(counts, vocab_cap)
-    sets = tokens.term_sets(counts, vocab)
+    # tokenized once; everything below reads the stored counts
+    counts = stored(tokens.term_counts(papers, "abstract"), "term-counts")
+    vocab = stored(tokens.vocabulary(counts, vocab_cap), "vocabulary")
+    terms = tokens.vocabulary_terms(counts, vocab)
+    sizes = terms.groupBy("paper_id").agg(F.sum("in_vocab").cast("int").alias("term_count"))
     nodes = (papers.select("paper_id", tx.terms(F.col("title")).alias("title_tokens"), "authors", "year")
-             .join(sets.select("paper_id", "term_count"), "paper_id", "left")
+             .join(sizes, "paper_id", "left")
              .select("paper_id", "title_tokens", F.coalesce("term_count", F.lit(0)).alias("set_size"),
                      "authors", "year"))
-    return TextIndex(nodes=nodes, terms=tokens.vocabulary_terms(counts, vocab), vocabulary=vocab,
-                     term_sets=sets)
+    return TextIndex(nodes=nodes, terms=terms, vocabulary=vocab, term_sets=tokens.term_sets(terms))
 
 
 def abstract_matches(pairs: DataFrame, terms: DataFrame) -> DataFrame:

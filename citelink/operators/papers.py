@@ -8,18 +8,26 @@ from pyspark.sql import functions as F
 from citelink.functions import text as tx
 
 
+#: Repeated ids are sent to every task up to this number (8 bytes each); beyond it they are joined by a shuffle.
+MOST_SENT_IDS = 2_000_000
+
+
 def first_version(papers: DataFrame) -> DataFrame:
     """One row per paper_id: the first of its rows by title, abstract, authors, year.
 
-    Ordering is ascending with nulls first, texts compared byte for byte.
-    ``min`` over a struct gives exactly that order and runs as a partial
-    (map-side) aggregation, so an id repeated on many rows never has to be
-    sorted in one task. Rows with a null paper_id are dropped.
+    Ordering is ascending with nulls first, texts compared byte for byte. Only
+    rows of repeated ids are compared, by a partial (map-side) aggregation; all
+    others pass through as they are, with no more columns than the caller reads.
+    Rows with a null paper_id are dropped.
     """
+    papers = papers.filter(F.col("paper_id").isNotNull())
+    repeated = papers.groupBy("paper_id").count().filter("count > 1").select("paper_id")
+    if repeated.limit(MOST_SENT_IDS + 1).count() <= MOST_SENT_IDS:
+        repeated = F.broadcast(repeated)
     first = F.min(F.struct("title", "abstract", "authors", "year")).alias("v")
-    return (papers.filter(F.col("paper_id").isNotNull())
-            .groupBy("paper_id").agg(first)
-            .select("paper_id", "v.title", "v.abstract", "v.authors", "v.year"))
+    settled = papers.join(repeated, "paper_id", "left_semi").groupBy("paper_id").agg(first)
+    return (papers.join(repeated, "paper_id", "left_anti").select("paper_id", "title", "abstract", "authors", "year")
+            .unionByName(settled.select("paper_id", "v.title", "v.abstract", "v.authors", "v.year")))
 
 
 def fill_texts(papers: DataFrame, year_default: int | None = 0) -> DataFrame:

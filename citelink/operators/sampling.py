@@ -28,11 +28,6 @@ def sample_nodes(nodes: DataFrame, n: int = DEFAULT_SAMPLE, seed: int = 42, col:
     return ranked.select(col, (F.row_number().over(Window.orderBy("_k", col)) - 1).alias("pos"))
 
 
-def with_positions(sample: DataFrame, col: str = "paper_id") -> DataFrame:
-    """Number a sample's rows 0.. in ``col`` order (the sample is small and bounded)."""
-    return sample.withColumn("pos", F.row_number().over(Window.orderBy(col)) - 1)
-
-
 def all_pairs(sample: DataFrame, col: str = "paper_id") -> DataFrame:
     """Every 2-subset of a sample with positions: earlier id as source_id.
 

@@ -32,33 +32,42 @@ def term_counts(papers: DataFrame, column: str = "abstract") -> DataFrame:
 def vocabulary(counts: DataFrame, cap: int = VOCABULARY_CAP) -> DataFrame:
     """Terms ranked by total occurrences (ties by term), at most ``cap`` rows.
 
-    ``counts`` is a ``term_counts`` table. The top-``cap`` selection keeps a
-    bounded heap per partition and merges at most ``cap`` rows per partition,
-    so only the capped result ever meets in one task; the rank is numbered on
-    that bounded result.
+    ``counts`` is a ``term_counts`` table. The number of terms for each count of
+    occurrences tells below which count no term can make it. Only terms at or
+    above that count are ranked, so the task that ranks them gets ``cap`` rows and
+    the ties at the cut, not the best ``cap`` rows of every partition.
     """
     totals = (counts.groupBy("term")
               .agg(F.sum("n").cast("bigint").alias("occurrences"),
                    F.count(F.lit(1)).cast("bigint").alias("papers")))
+    # one row for each number of occurrences, of which there are far fewer than terms
+    above = F.sum("terms").over(Window.orderBy(F.desc("occurrences")))
+    cut = (totals.groupBy("occurrences").agg(F.count(F.lit(1)).alias("terms"))
+           .withColumn("above", above).filter(F.col("above") >= cap)
+           .agg(F.coalesce(F.max("occurrences"), F.lit(0)).alias("cut")))
     order = [F.col("occurrences").desc(), F.col("term").asc()]
-    top = totals.orderBy(*order).limit(cap)
+    top = totals.filter(F.col("occurrences") >= cut.scalar()).orderBy(*order).limit(cap)
     return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
-def term_sets(counts: DataFrame, vocab: DataFrame) -> DataFrame:
+def vocabulary_terms(counts: DataFrame, vocab: DataFrame) -> DataFrame:
+    """(paper_id, term, n, in_vocab): term counts flagged by vocabulary membership.
+
+    The vocabulary goes to every task: its cap bounds it to a few MB, and the
+    term counts stay where they are instead of meeting on frequent terms.
+    """
+    flagged = F.broadcast(vocab.select("term", F.lit(1).alias("in_vocab")))
+    return (counts.join(flagged, "term", "left")
+            .select("paper_id", "term", "n", F.coalesce("in_vocab", F.lit(0)).alias("in_vocab")))
+
+
+def term_sets(terms: DataFrame) -> DataFrame:
     """Per paper the sorted distinct abstract terms inside the vocabulary.
 
-    Papers whose terms all fall outside the vocabulary get no row here; callers
-    that need every paper left-join and read a missing set as empty.
+    ``terms`` is a ``vocabulary_terms`` table. Papers whose terms all fall outside
+    the vocabulary get no row here; callers that need every paper left-join and
+    read a missing set as empty.
     """
-    in_vocab = counts.join(vocab.select("term"), "term", "left_semi")
-    return (in_vocab.groupBy("paper_id")
+    return (terms.filter("in_vocab = 1").groupBy("paper_id")
             .agg(F.array_sort(F.collect_list("term")).alias("terms"))
             .withColumn("term_count", F.size("terms").cast("int")))
-
-
-def vocabulary_terms(counts: DataFrame, vocab: DataFrame) -> DataFrame:
-    """(paper_id, term, n, in_vocab): term counts flagged by vocabulary membership."""
-    flagged = vocab.select("term", F.lit(1).alias("in_vocab"))
-    return (counts.join(flagged, "term", "left")
-            .select("paper_id", "term", "n", F.coalesce("in_vocab", F.lit(0)).alias("in_vocab")))

@@ -54,11 +54,10 @@ where source_id in (select paper_id from known) and target_id in (select paper_i
 
 
 def feature_table_export(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Candidate feature table written as gzip CSV with a header (twice, overwriting) and read back."""
+    """Candidate feature table written as gzip CSV with a header and read back."""
     path = scratch_path(spark, "features-csv")
     feats = tables.candidate_text_features(spark, tables_dir)
     writers.write_features(feats, path)
-    writers.write_features(feats, path)
     return readers.read_features(spark, path, schemas.CANDIDATE_FEATURES)
 
 
@@ -70,8 +69,7 @@ def pair_list_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     base = scratch_path(spark, "pair-lists")
     sample = sampling.sample_nodes(sampling.edge_nodes(tables.citations(spark, tables_dir)))
     writers.write_ids(sample, f"{base}/ids")
-    ids = readers.read_ids(spark, f"{base}/ids")
-    pairs = sampling.all_pairs(sampling.with_positions(ids))
-    writers.write_pairs(pairs, f"{base}/pairs")
+    ids = readers.read_ids(spark, f"{base}/ids").join(sample, "paper_id")  # the file has no order: the sample's own decides which id comes first
+    writers.write_pairs(sampling.all_pairs(ids), f"{base}/pairs")
     back = readers.read_pairs(spark, f"{base}/pairs", sep=" ", schema=schemas.CANDIDATE_PAIRS)
     return back

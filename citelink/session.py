@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str | None = None, shuffle_partitions: int | None = None,
@@ -63,3 +63,15 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the checkpoint folder for one run's output."""
     base = checkpoint_dir(spark).rstrip("/")
     return f"{base}/citelink-{name}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write once to the shared checkpoint folder and read back.
+
+    Several uses then share one computation, and see the same rows after the loss
+    of an executor. The files stay until the folder is cleaned, since the returned
+    frame reads them.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

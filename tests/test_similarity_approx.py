@@ -43,9 +43,9 @@ def test_frequent_terms_error_bound(spark, sf001):
     terms = cleaned.select(F.explode(tx.terms(F.col("abstract"))).alias("term")).repartition(5)
     exact = {r[0]: r[1] for r in terms.groupBy("term").count().collect()}
     total = sum(exact.values())
-    got = {r[0]: r[1] for r in approx.frequent_terms(terms, top=50, counters=100).collect()}
-    bound = total / 101
-    assert all(exact[t] - bound <= c <= exact[t] for t, c in got.items())
+    got = {r[0]: r[1] for r in approx.frequent_terms(terms, top=50).collect()}
+    bound = total / 1000
+    assert all(abs(exact[t] - c) <= bound for t, c in got.items())
     top = sorted(exact.values(), reverse=True)[49]
     for t, c in exact.items():
         if c > top + 2 * bound:
@@ -62,3 +62,8 @@ def test_degree_quantiles(spark, sf001):
         lo = values[max(0, int(q * n - 0.001 * n) - 1)]
         hi = values[min(n - 1, int(q * n + 0.001 * n))]
         assert lo <= got[q] <= hi
+
+
+def test_frequent_terms_stay_in_the_engine(spark, sf001):
+    from citelink.plans import reports
+    assert "Python" not in reports.approx_vocabulary_top(spark, sf001)._jdf.queryExecution().toString()
