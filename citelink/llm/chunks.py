@@ -20,22 +20,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from citelink.session import scratch_path
-
 CHUNK_BYTES = 8 << 20
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write once to the shared checkpoint folder and read back.
-
-    Later steps then see the same rows after the loss of an executor. The files
-    stay until the folder is cleaned, since the returned frame reads them.
-    """
-    path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def text_size(docs: DataFrame, text: str = "text") -> int:
     """Bytes of text in the whole table; sizes of hash tables follow from it."""
     return docs.agg(F.sum(F.octet_length(text)).alias("size")).first()["size"] or 0

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citelink.llm import chunks, words
+from citelink.session import stored
 
 BLOCK_BITS = 23
 MULTIPLIERS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0xD6E8FEB86659FD93, 0xFF51AFD7ED558CCD)
@@ -105,7 +106,7 @@ def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "
     than key and text are not read.
     """
     width = min(56, max(BLOCK_BITS, chunks.text_size(docs, text).bit_length()))
-    packed = chunks.stored(chunks.pack(docs, key, text, size=4 << 20), "passages")
+    packed = stored(chunks.pack(docs, key, text, size=4 << 20), "passages")
 
     def cells(chunk: int, table: pa.Table) -> Iterator[pa.RecordBatch]:
         windows = _Windows(table, window)
@@ -118,7 +119,7 @@ def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "
                          cells=pa.array([chunks.squeeze_sorted(local[a:b]) for a, b in zip(bounds, bounds[1:])], pa.binary()))
 
     reply = "chunk long, row int, block long, count int, hits binary"
-    hits = chunks.stored(packed.mapInArrow(chunks.each_chunk(cells), "row int, block long, chunk long, cells binary")
+    hits = stored(packed.mapInArrow(chunks.each_chunk(cells), "row int, block long, chunk long, cells binary")
                          .groupBy("row", "block").applyInArrow(_merge_cells, reply), "sketch")
 
     def candidates(packed_rows: pa.Table, answers: pa.Table) -> pa.Table:

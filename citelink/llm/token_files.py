@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from citelink.llm import bpe, chunks, words
+from citelink.session import stored
 
 LONGEST_CODE = 20
 STRIDE = 64
@@ -159,7 +160,7 @@ def write_tokens(docs: DataFrame, path: str, key: str = "doc_id", text: str = "t
         first = pa.array([chunks.squeeze(totals), *[None] * (len(out) - 1)], pa.binary())
         return out.add_column(0, "part", group["part"]).append_column("totals", first)
 
-    found = chunks.stored(packed.mapInArrow(send, "part long, " + bpe.MESSAGE).groupBy("block")
+    found = stored(packed.mapInArrow(send, "part long, " + bpe.MESSAGE).groupBy("block")
                           .applyInArrow(encode_words, f"part long, {bpe.ANSWER}, totals binary"), "word-ids")
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
