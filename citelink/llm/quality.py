@@ -73,9 +73,10 @@ def rule_ledger(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
         F.filter(F.split("text", "\n"), lambda line: F.translate(line, SPACES, "") != "").alias("lines"))
     hashed = split.withColumn("hashes", F.when(F.size("words") > WINDOW, F.transform(
         F.sequence(F.lit(0), F.size("words") - WINDOW), lambda i: F.xxhash64(*(F.get("words", i + k) for k in range(WINDOW))))).otherwise(F.array().cast("array<bigint>")))
-    measured = hashed.select(
-        key, F.size("words").cast("long").alias("n_words"), "word_chars", "n_symbols", F.size("lines").cast("long").alias("n_lines"),
-        (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"), _repeated_words("words", "hashes").alias("n_repeat_words"))
+    # a filter on the result is not pushed through a generator, where it would measure every text again for each use
+    measured = hashed.select(key, F.inline(F.array(F.struct(
+        F.size("words").cast("long").alias("n_words"), "word_chars", "n_symbols", F.size("lines").cast("long").alias("n_lines"),
+        (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"), _repeated_words("words", "hashes").alias("n_repeat_words")))))
     bits = [F.when(F.expr(fails), 1 << bit).otherwise(0) for bit, fails in RULES.values()]
     return measured.withColumn("failed", sum(bits[1:], bits[0]).cast("long"))
 
