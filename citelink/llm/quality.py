@@ -36,11 +36,6 @@ def _mask(policy: str) -> int:
     return sum(1 << RULES[rule][0] for rule in POLICIES[policy])
 
 
-def _length(text: Column | str, without: str) -> Column:
-    """Characters of a text that are not in ``without``."""
-    return F.length(F.translate(text, without, "")).cast("long")
-
-
 def _repeated_words(words: str, hashes: str) -> Column:
     """Words in windows that occur twice or more.
 
@@ -68,14 +63,14 @@ def rule_ledger(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
     """
     filled = docs.select(F.col(key), F.coalesce(F.col(text), F.lit("")).alias("text"))
     split = filled.select(
-        key, _length("text", SPACES).alias("word_chars"), (F.length("text") - _length("text", SYMBOLS)).alias("n_symbols"),
+        key, (F.length("text") - F.length(F.translate("text", SYMBOLS, ""))).cast("long").alias("n_symbols"),
         F.filter(F.split("text", f"[{SPACES}]+"), lambda w: w != "").alias("words"),
-        F.filter(F.split("text", "\n"), lambda line: F.translate(line, SPACES, "") != "").alias("lines"))
+        F.filter(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(SPACES)) != "").alias("lines"))
     hashed = split.withColumn("hashes", F.when(F.size("words") > WINDOW, F.transform(
         F.sequence(F.lit(0), F.size("words") - WINDOW), lambda i: F.xxhash64(*(F.get("words", i + k) for k in range(WINDOW))))).otherwise(F.array().cast("array<bigint>")))
     # a filter on the result is not pushed through a generator, where it would measure every text again for each use
     measured = hashed.select(key, F.inline(F.array(F.struct(
-        F.size("words").cast("long").alias("n_words"), "word_chars", "n_symbols", F.size("lines").cast("long").alias("n_lines"),
+        F.size("words").cast("long").alias("n_words"), F.length(F.array_join("words", "")).cast("long").alias("word_chars"), "n_symbols", F.size("lines").cast("long").alias("n_lines"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"), _repeated_words("words", "hashes").alias("n_repeat_words")))))
     bits = [F.when(F.expr(fails), 1 << bit).otherwise(0) for bit, fails in RULES.values()]
     return measured.withColumn("failed", sum(bits[1:], bits[0]).cast("long"))
