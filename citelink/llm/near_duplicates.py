@@ -9,7 +9,7 @@ Three things keep the work in proportion to the input. Copies with equal shingle
 sets count once. A pair above the threshold shares nearly half of its sketch
 values at least, so each document can leave out its most frequent ones, such as
 those of a passage that many documents share. And a list first compares its
-members with one of them: only members that this leaves in different groups are
+members with one of them, the most typical one: only members that this leaves in different groups are
 compared with each other.
 """
 
@@ -26,9 +26,7 @@ from citelink.llm import words
 from citelink.llm.components import connected_components
 from citelink.session import stored
 
-SKETCH = 64
-#: Least share of a sketch that two documents of similarity 0.8 have in common: four standard deviations below 0.8.
-COMMON = 0.6
+SKETCH = 128
 #: Values of each sketch that estimate a similarity, and how far the estimate may fall short: again four deviations.
 COMPARED, SHORT = 24, 0.33
 
@@ -63,14 +61,31 @@ def sketches(docs: DataFrame, key: str, text: str, shingle_words: int) -> DataFr
             .mapInArrow(measure, "key long, n long, print_a long, print_b long, sketch array<bigint>"))
 
 
-def _inverted_lists(classes: DataFrame) -> DataFrame:
-    """(value, key, n): the documents by sketch value, for the rarest values that a similar document must share."""
+def _least_common(n: Column, other: Column, percent: int) -> Column:
+    """Values that the sketches of similar documents with ``n`` and ``other`` shingles have in common at least.
+
+    Sketches that hold whole sets share what the similarity demands. Others are
+    samples of the sets, which may fall short of it by four standard deviations.
+    """
+    larger = F.greatest(n, other)
+    share = percent / (100 + percent) * (n + other) / larger
+    left_out = F.greatest(F.lit(0.0), 1 - SKETCH / larger)
+    return F.least(larger, F.lit(SKETCH)) * (share - 4 * F.sqrt(share * (1 - share) / SKETCH * left_out)) - 1e-6
+
+
+def _inverted_lists(classes: DataFrame, percent: int) -> DataFrame:
+    """(value, key, n, rest): the documents by sketch value, for the rarest values that a similar document must share.
+
+    ``rest`` counts the values of the sketch that are no rarer than this one.
+    """
     entries = classes.select("key", "n", F.size("sketch").alias("k"), F.explode("sketch").alias("value"))
     shared = entries.groupBy("value").agg(F.count("*").alias("documents")).where("documents > 1")
     found = entries.join(shared, "value").groupBy("key", "n", "k").agg(F.sort_array(F.collect_list(F.struct("documents", "value"))).alias("values"))
-    wanted = F.col("k") - F.floor(F.col("k") * COMMON).cast("int") + 1  # values that only this document has come first and need no list
+    n = F.col("n")
+    common = F.least(_least_common(n, n * percent / 100, percent), _least_common(n, n * 100 / percent, percent))  # with the smallest or the largest similar set
+    wanted = F.col("k") - F.ceil(common).cast("int") + 1  # values that only this document has come first and need no list
     rarest = F.slice("values", 1, F.greatest(F.lit(0), wanted - (F.col("k") - F.size("values"))))
-    return found.select("key", "n", F.explode(rarest).alias("v")).select("v.value", "key", "n")
+    return found.select("key", "n", F.size("values").alias("shared"), F.posexplode(rarest).alias("at", "v")).select("v.value", "key", "n", (F.col("shared") - F.col("at")).alias("rest"))
 
 
 def _estimate(a: Column, b: Column) -> Column:
@@ -119,8 +134,9 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     classes = stored(keyed.join(same, ["n", "print_a", "print_b"]).where("key = first").dropDuplicates(["key", "print_a", "print_b"]).drop("first"), "classes")
     copies = keyed.join(same, ["n", "print_a", "print_b"]).select(F.col("key").alias("a"), F.col("first").alias("b")).where("a <> b")
 
-    lists = stored(_inverted_lists(classes), "lists")
-    heads = lists.groupBy("value").agg(F.min("key").alias("head"))
+    lists = stored(_inverted_lists(classes, percent), "lists")
+    # the member with the fewest values of its own is nearest to all others, such as the text that they are variants of
+    heads = lists.groupBy("value").agg(F.max_by("key", F.struct("rest", -F.col("key"))).alias("head"))
     first_links = _confirm(lists.join(heads, "value").where("key <> head").select(F.col("head").alias("a"), F.col("key").alias("b")).distinct(),
                            classes, docs, shingle_words, percent)
     labels = connected_components(copies.unionByName(first_links))
@@ -131,7 +147,7 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     by_size = Window.partitionBy("value").orderBy(F.desc("members"), "component")
     others = sizes.withColumn("place", F.row_number().over(by_size)).where("place > 1").select("value", "component")
     apart = grouped.join(others, ["value", "component"]).join(heads, "value").where("key <> head")
-    again = (apart.select("value", F.col("key").alias("x"), F.col("component").alias("of_x"), F.col("n").alias("n_x"), "head")
+    again = (apart.select("value", F.col("key").alias("x"), F.col("component").alias("of_x"), F.col("n").alias("n_x"), F.col("rest").alias("rest_x"), "head")
              .join(grouped.select("value", F.col("key").alias("y"), F.col("component").alias("of_y"), F.col("n").alias("n_y")), "value")
              .where(f"of_x <> of_y and y <> head and 100 * least(n_x, n_y) >= {percent} * greatest(n_x, n_y)"))
     more_links = _confirm(again.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct(), classes, docs, shingle_words, percent)
