@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citelink.llm import words
+from citelink.llm.samples import smallest_hashes
 
 KINDS = ("email", "ip", "card", "phone")
 LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -164,7 +165,7 @@ def train(docs: DataFrame, key: str = "doc_id", text: str = "text", most_documen
     there is no model, and the patterns alone decide.
     """
     rows = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text")).where(F.col("text").rlike("[0-9@]"))
-    picked = rows.select("key").distinct().orderBy(F.xxhash64("key"), "key").limit(most_documents)
+    picked = smallest_hashes(rows.select("key").distinct(), "key", most_documents)
 
     def fit(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = [x for x in parts if x.num_rows]
@@ -173,7 +174,7 @@ def train(docs: DataFrame, key: str = "doc_id", text: str = "text", most_documen
             mentions = Mentions(texts)
             yield pa.RecordBatch.from_pydict({"model": [pickle.dumps(learn(mentions, mentions.labels([pattern_spans(x) for x in texts.to_pylist()])))]})
 
-    found = rows.join(F.broadcast(picked), "key").select("key", "text").coalesce(1).mapInArrow(fit, "model binary").first()
+    found = rows.join(F.broadcast(picked), "key").select("key", "text").repartition(1).mapInArrow(fit, "model binary").first()
     return pickle.loads(found["model"]) if found else None
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citelink.llm import words
+from citelink.llm.samples import smallest_hashes
 
 BITS = 20
 #: Letters small, ASCII punctuation as spaces.
@@ -70,8 +71,8 @@ def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
     with a null key or label are left out; a key with several labels counts as
     positive if one of them is. Without any label there are no weights.
     """
-    picked = (labels.where(F.col(key).isNotNull() & F.col(label).isNotNull()).groupBy(F.col(key).cast("long").alias("key")).agg(F.max(label).cast("double").alias("label"))
-              .withColumn("place", F.xxhash64("key")).orderBy("place", "key").limit(most_rows))
+    known = labels.where(F.col(key).isNotNull() & F.col(label).isNotNull()).groupBy(F.col(key).cast("long").alias("key")).agg(F.max(label).cast("double").alias("label"))
+    picked = smallest_hashes(known, "key", most_rows).withColumn("place", F.xxhash64("key"))
     rows = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
 
     def learn(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -82,7 +83,7 @@ def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
             at = np.flatnonzero(weights)
             yield pa.RecordBatch.from_pydict({"at": pa.array(at), "weight": pa.array(weights[at])})
 
-    found = (rows.join(F.broadcast(picked), "key").select("place", "key", "text", "label").coalesce(1)
+    found = (rows.join(F.broadcast(picked), "key").select("place", "key", "text", "label").repartition(1)
              .mapInArrow(learn, "at long, weight double").toPandas())
     return found["at"].to_numpy(np.int64), found["weight"].to_numpy(np.float64)
 
