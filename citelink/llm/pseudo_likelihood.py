@@ -8,6 +8,10 @@ words, each masked in turn.
 Words are numbered by their count in the whole corpus. The most frequent ones are
 symbols of their own, all others share one. A symbol is predicted in two steps,
 its group and its place in the group, which costs 64 outputs instead of 1024.
+
+A word of the shared symbol has a second factor: its share of all such words in the
+corpus. So every word has a probability of its own, and those of all words add up to 1.
+The words around it bear on whether a rare word follows, not on which one.
 """
 
 from __future__ import annotations
@@ -20,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citelink.llm import words
+from citelink.session import stored
 
 GROUP = 32
 SYMBOLS = GROUP * GROUP
@@ -92,7 +97,7 @@ class _Sequence:
         data, rows = words.text_bytes(column)
         starts, ends, self.word_rows = words.word_spans(data, rows)
         found = words.span_hashes(data, starts, ends)
-        self.symbols = np.zeros(len(found), np.int64)
+        self.hashes, self.symbols = found, np.zeros(len(found), np.int64)
         if len(hashes) and len(found):
             at = np.minimum(np.searchsorted(hashes, found), len(hashes) - 1)
             self.symbols = np.where(hashes[at] == found, symbols[at], 0)
@@ -137,15 +142,17 @@ def count_words(docs: DataFrame, text: str = "text") -> DataFrame:
     return docs.select(F.col(text).alias("text")).mapInArrow(count, "word long, count long").groupBy("word").agg(F.sum("count").alias("count"))
 
 
-def train(docs: DataFrame, text: str = "text", rounds: int = 2) -> tuple[tuple[np.ndarray, np.ndarray], np.ndarray]:
-    """Learn from all documents; returns the vocabulary and the weights of the network.
+def train(docs: DataFrame, text: str = "text", rounds: int = 2) -> tuple[tuple[np.ndarray, np.ndarray], np.ndarray, DataFrame, int]:
+    """Learn from all documents; returns the vocabulary, the weights of the network, the counts of all words and the sum of those of rare words.
 
     In each round every task masks another tenth of the words of all its texts,
     starts from the last average and returns its weights. The average counts each
     task by its masked words.
     """
     context = docs.sparkSession.sparkContext
-    frequent = count_words(docs, text).orderBy(F.desc("count"), "word").limit(SYMBOLS - 1).collect()
+    counts = stored(count_words(docs, text), "word-counts")
+    frequent = counts.orderBy(F.desc("count"), "word").limit(SYMBOLS - 1).collect()
+    rare = (counts.agg(F.sum("count").alias("count")).first()["count"] or 0) - sum(r["count"] for r in frequent)
     hashes = np.array([r["word"] for r in frequent], np.int64).view(np.uint64)
     order = np.argsort(hashes)
     vocabulary = (hashes[order], order + 1)
@@ -168,30 +175,38 @@ def train(docs: DataFrame, text: str = "text", rounds: int = 2) -> tuple[tuple[n
                  .groupBy("at").agg((F.sum("weight") / F.sum("seen")).alias("weight")).orderBy("at").toPandas())  # one row for each weight
         if len(found):
             flat = found["weight"].to_numpy(np.float32)
-    return vocabulary, flat
+    return vocabulary, flat, counts, rare
 
 
 def score(docs: DataFrame, model: tuple, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Score every whole text: the key, ``n_words``, ``log_likelihood`` (sum over all words) and ``per_word``.
 
     Null and empty texts have no words, a sum of 0 and no value per word. One row per input row.
+    A word that the model has not seen counts like one seen once.
     """
-    sent = docs.sparkSession.sparkContext.broadcast(model)
+    *network_parts, counts, rare = model
+    sent = docs.sparkSession.sparkContext.broadcast(network_parts)
 
     def scores(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary, flat = sent.value
         network = Network(flat)
         for part in parts:
-            counts, sums = [np.zeros(0, np.int64)], [np.zeros(0)]
+            at = 0
             for texts in words.slices(part.column(1)):
                 sequence = _Sequence(texts, vocabulary)
                 found = np.zeros(len(sequence.symbols) + 1)
                 for own, around, wanted in sequence.batches(np.arange(len(sequence.symbols))):
                     found[own + 1] = network.log_probability(around, wanted)
-                counts.append(np.diff(sequence.word_rows))
-                sums.append(np.diff(np.cumsum(found)[sequence.word_rows]))
-            yield pa.RecordBatch.from_arrays([part.column(0), pa.array(np.concatenate(counts)), pa.array(np.concatenate(sums))], ["key", "n_words", "log_likelihood"])
+                shared = sequence.symbols == 0
+                ends = np.append(0, np.cumsum(shared))[sequence.word_rows].astype(np.int32)
+                yield pa.RecordBatch.from_arrays([part.column(0).slice(at, len(texts)), pa.array(np.diff(sequence.word_rows)), pa.array(np.diff(np.cumsum(found)[sequence.word_rows])),
+                                                  pa.ListArray.from_arrays(pa.array(ends), pa.array(sequence.hashes[shared].view(np.int64)))], ["key", "n_words", "symbols", "rare"])
+                at += len(texts)
 
     kind = docs.schema[key].dataType.simpleString()
-    return (docs.select(F.col(key).alias("key"), F.col(text).alias("text")).mapInArrow(scores, f"key {kind}, n_words long, log_likelihood double")
+    rows = stored(docs.select(F.col(key).alias("key"), F.col(text).alias("text")).mapInArrow(scores, f"key {kind}, n_words long, symbols double, rare array<bigint>")
+                  .withColumn("row", F.monotonically_increasing_id()), "scores")
+    share = F.log(F.coalesce("count", F.lit(1)) / F.lit(rare + 1))
+    shares = rows.select("row", F.explode("rare").alias("word")).join(counts, "word", "left").groupBy("row").agg(F.sum(share).alias("shares"))
+    return (rows.drop("rare").join(shares, "row", "left").select("key", "n_words", (F.col("symbols") + F.coalesce("shares", F.lit(0.0))).alias("log_likelihood"))
             .withColumn("per_word", F.when(F.col("n_words") > 0, F.col("log_likelihood") / F.col("n_words"))).withColumnRenamed("key", key))

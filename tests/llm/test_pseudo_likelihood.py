@@ -1,3 +1,4 @@
+import math
 import random
 
 from citelink.llm import pseudo_likelihood
@@ -27,6 +28,17 @@ def test_held_out_texts_score_above_shuffled_ones(documents):
     assert all(r.log_likelihood <= 0 for r in found)
 
 
+def test_probabilities_of_all_words_add_up_to_one(documents):
+    own = [f"often{i}" for i in range(pseudo_likelihood.SYMBOLS - 1)]
+    rare = {f"rare{i}": 1 + i % 5 for i in range(400)}
+    docs = documents((1, " ".join(own * 6)), (2, " ".join(w for w, n in rare.items() for _ in range(n))), columns="doc_id long, text string")
+    single = [*own, *rare, "unseen"]
+    found = pseudo_likelihood.score(documents(*enumerate(single), columns="doc_id long, text string"), pseudo_likelihood.train(docs)).collect()
+    scores = {single[r.doc_id]: r.log_likelihood for r in found}
+    assert math.isclose(sum(map(math.exp, scores.values())), 1, rel_tol=1e-4)
+    assert math.isclose(scores["rare4"] - scores["rare0"], math.log(5), rel_tol=1e-6)
+
+
 def test_empty_table(documents):
     docs = documents(columns="doc_id long, text string")
     assert pseudo_likelihood.score(docs, pseudo_likelihood.train(docs)).collect() == []
