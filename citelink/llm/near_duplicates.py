@@ -53,7 +53,7 @@ def sketches(docs: DataFrame, key: str, text: str, shingle_words: int) -> DataFr
             sets = [(len(x), int(x.sum()), int(words.mix(x ^ np.uint64(0x5DEECE66D)).sum()), x[:SKETCH]) for x in shingle_sets(part.column(1), shingle_words)]
             signed = lambda values: pa.array(np.array(values, np.uint64).view(np.int64))
             ends = np.concatenate([[0], np.cumsum([len(x[3]) for x in sets])]).astype(np.int32)
-            flat = np.concatenate([np.zeros(0, np.uint64), *(x[3] for x in sets)]).view(np.int64)
+            flat = (np.concatenate([np.zeros(0, np.uint64), *(x[3] for x in sets)]) ^ np.uint64(1 << 63)).view(np.int64)  # as signed numbers in the same order
             yield pa.RecordBatch.from_arrays([part.column(0), pa.array([x[0] for x in sets], pa.int64()), signed([x[1] for x in sets]), signed([x[2] for x in sets]),
                                               pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))], ["key", "n", "print_a", "print_b", "sketch"])
 

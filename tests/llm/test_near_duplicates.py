@@ -52,6 +52,16 @@ def test_equals_comparison_of_all_pairs(documents):
     assert got == by_hand(rows, 4)
 
 
+def test_shortened_copies_of_short_texts(documents):
+    rows = []
+    for i in range(1000):  # 40 to 60 shingles, of which the copy has four fifths
+        size = 40 + 5 * (i % 5)
+        text = [f"w{i}x{j}" for j in range(size + 3)]
+        rows += [(2 * i, " ".join(text)), (2 * i + 1, " ".join(text[:size * 4 // 5 + 3]))]
+    found = near_duplicate_groups(documents(*rows, columns="doc_id long, text string"), shingle_words=4).collect()
+    assert [r for r in found if r.component_id != r.doc_id // 2 * 2] == []
+
+
 def test_empty_table(documents):
     assert near_duplicate_groups(documents(columns="doc_id long, text string")).collect() == []
 
