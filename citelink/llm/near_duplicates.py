@@ -27,8 +27,9 @@ from citelink.llm.components import connected_components
 from citelink.session import stored
 
 SKETCH = 128
-#: Values of each sketch that estimate a similarity, and how far the estimate may fall short: again four deviations.
-COMPARED, SHORT = 24, 0.33
+#: Values of each sketch that estimate a similarity, and how far the estimate may fall short: six deviations, which
+#: one in ten million pairs at a similarity of 0.8 exceeds. Few values keep the rows of candidate pairs short.
+COMPARED, SHORT = 24, 0.49
 
 
 def shingle_sets(column: pa.Array, size: int) -> Iterator[np.ndarray]:

@@ -62,6 +62,15 @@ def test_shortened_copies_of_short_texts(documents):
     assert [r for r in found if r.component_id != r.doc_id // 2 * 2] == []
 
 
+def test_similar_texts_whose_sketches_differ_by_chance(documents):
+    rows = []
+    for i in (11054, 27973):  # of the 24 smallest hashes, the shortened copy has only 11
+        text = [f"w{i}x{j}" for j in range(253)]
+        rows += [(i, " ".join(text)), (i + 1, " ".join(text[:203]))]
+    found = near_duplicate_groups(documents(*rows, columns="doc_id long, text string"), shingle_words=4).collect()
+    assert {r.doc_id: r.component_id for r in found} == {11054: 11054, 11055: 11054, 27973: 27973, 27974: 27973}
+
+
 def test_empty_table(documents):
     assert near_duplicate_groups(documents(columns="doc_id long, text string")).collect() == []
 
