@@ -34,7 +34,7 @@ SHAPES = {"symbols": (SYMBOLS + 1, WIDTH), "into": (len(AROUND) * WIDTH, HIDDEN)
           "groups": (GROUP, HIDDEN), "place": (HIDDEN, GROUP), "place_bias": (GROUP,)}
 BATCH = 4096
 LEARNED_AT_ONCE = 256
-MASKED = 10  # one word in so many is masked in a round of training
+MASKED = 10  # one word in so many is masked in a round of training, and after so many rounds each was masked once
 
 
 class Network:
@@ -105,10 +105,20 @@ class _Sequence:
         self.padded = np.full(len(found) + 2 * len(rows) + 2, SYMBOLS)
         self.padded[self.place] = self.symbols
 
-    def batches(self, which: np.ndarray, size: int = BATCH) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        for at in range(0, len(which), size):
-            own = which[at:at + size]
-            yield own, self.padded[self.place[own][:, None] + np.array(AROUND)], self.symbols[own]
+
+def _batches(padded: np.ndarray, places: np.ndarray, size: int = BATCH) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The symbols around the given places, and those at them."""
+    for at in range(0, len(places), size):
+        own = places[at:at + size]
+        yield padded[own[:, None] + np.array(AROUND)], padded[own]
+
+
+def _masked(count: int, turn: int) -> np.ndarray:
+    """One of every ``MASKED`` words, at changing distances, so that texts with a rhythm are learned evenly."""
+    block = np.arange(-(-count // MASKED))
+    found = block * MASKED + (words.mix(block.astype(np.uint64)) % np.uint64(MASKED)).astype(np.int64)
+    found += (found % MASKED + turn) % MASKED - found % MASKED
+    return found[found < count]
 
 
 def count_words(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -142,7 +152,7 @@ def count_words(docs: DataFrame, text: str = "text") -> DataFrame:
     return docs.select(F.col(text).alias("text")).mapInArrow(count, "word long, count long").groupBy("word").agg(F.sum("count").alias("count"))
 
 
-def train(docs: DataFrame, text: str = "text", rounds: int = 2) -> tuple[tuple[np.ndarray, np.ndarray], np.ndarray, DataFrame, int]:
+def train(docs: DataFrame, text: str = "text", rounds: int = MASKED) -> tuple[tuple[np.ndarray, np.ndarray], np.ndarray, DataFrame, int]:
     """Learn from all documents; returns the vocabulary, the weights of the network, the counts of all words and the sum of those of rare words.
 
     In each round every task masks another tenth of the words of all its texts,
@@ -156,22 +166,30 @@ def train(docs: DataFrame, text: str = "text", rounds: int = 2) -> tuple[tuple[n
     hashes = np.array([r["word"] for r in frequent], np.int64).view(np.uint64)
     order = np.argsort(hashes)
     vocabulary = (hashes[order], order + 1)
+
+    def number(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in parts:
+            for texts in words.slices(part.column(0)):
+                yield pa.RecordBatch.from_arrays([pa.array([_Sequence(texts, vocabulary).padded.astype(np.int16).tobytes()], pa.binary())], ["symbols"])
+
+    numbered = stored(docs.select(F.col(text).alias("text")).mapInArrow(number, "symbols binary"), "symbols")
     flat = Network().flat
     for turn in range(rounds):
-        sent = context.broadcast((vocabulary, flat))
+        sent = context.broadcast(flat)
 
         def learn(parts: Iterator[pa.RecordBatch], sent=sent, turn=turn) -> Iterator[pa.RecordBatch]:
-            network, seen = Network(sent.value[1]), 0
+            network, seen = Network(sent.value), 0
             for part in parts:
-                for texts in words.slices(part.column(0)):
-                    sequence = _Sequence(texts, sent.value[0])
-                    for own, around, wanted in sequence.batches(np.arange(turn % MASKED, len(sequence.symbols), MASKED), LEARNED_AT_ONCE):
+                for symbols in part.column(0):
+                    padded = np.frombuffer(symbols.as_buffer(), np.int16)
+                    places = np.flatnonzero(padded != SYMBOLS)
+                    for around, wanted in _batches(padded, places[_masked(len(places), turn)], LEARNED_AT_ONCE):
                         network.learn(around, wanted)
-                        seen += len(own)
+                        seen += len(wanted)
             if seen:
                 yield pa.RecordBatch.from_pydict({"at": np.arange(len(network.flat)), "weight": network.flat.astype(float) * seen, "seen": np.full(len(network.flat), seen)})
 
-        found = (docs.select(F.col(text).alias("text")).mapInArrow(learn, "at long, weight double, seen long")
+        found = (numbered.mapInArrow(learn, "at long, weight double, seen long")
                  .groupBy("at").agg((F.sum("weight") / F.sum("seen")).alias("weight")).orderBy("at").toPandas())  # one row for each weight
         if len(found):
             flat = found["weight"].to_numpy(np.float32)
@@ -194,9 +212,7 @@ def score(docs: DataFrame, model: tuple, key: str = "doc_id", text: str = "text"
             at = 0
             for texts in words.slices(part.column(1)):
                 sequence = _Sequence(texts, vocabulary)
-                found = np.zeros(len(sequence.symbols) + 1)
-                for own, around, wanted in sequence.batches(np.arange(len(sequence.symbols))):
-                    found[own + 1] = network.log_probability(around, wanted)
+                found = np.concatenate([[0.0], *(network.log_probability(*x) for x in _batches(sequence.padded, sequence.place))])
                 shared = sequence.symbols == 0
                 ends = np.append(0, np.cumsum(shared))[sequence.word_rows].astype(np.int32)
                 yield pa.RecordBatch.from_arrays([part.column(0).slice(at, len(texts)), pa.array(np.diff(sequence.word_rows)), pa.array(np.diff(np.cumsum(found)[sequence.word_rows])),

@@ -15,7 +15,7 @@ def test_held_out_texts_score_above_shuffled_ones(documents):
         return out
 
     docs = documents(*[(i, " ".join(text(400))) for i in range(1000)]).coalesce(2)
-    model = pseudo_likelihood.train(docs, rounds=10)
+    model = pseudo_likelihood.train(docs)
     rows = []
     for i in range(30):
         held = text(200)
@@ -28,6 +28,18 @@ def test_held_out_texts_score_above_shuffled_ones(documents):
     assert all(r.log_likelihood <= 0 for r in found)
 
 
+def test_each_word_is_learned(documents):
+    cycle = [f"w{i}" for i in range(10)]
+    docs = documents(*[(i, " ".join(cycle * 40)) for i in range(500)], columns="doc_id long, text string").coalesce(2)
+    found = pseudo_likelihood.score(documents((0, " ".join(cycle * 40)), columns="doc_id long, text string"), pseudo_likelihood.train(docs)).collect()
+    assert found[0].per_word > -0.5
+
+
+def test_masks_cover_each_word_once():
+    masks = [pseudo_likelihood._masked(1003, turn) for turn in range(pseudo_likelihood.MASKED)]
+    assert sorted(x for mask in masks for x in mask) == list(range(1003))
+
+
 def test_probabilities_of_all_words_add_up_to_one(documents):
     own = [f"often{i}" for i in range(pseudo_likelihood.SYMBOLS - 1)]
     rare = {f"rare{i}": 1 + i % 5 for i in range(400)}
