@@ -1,7 +1,8 @@
 """From raw documents to a cleaned, encoded training corpus, one stored stage after another.
 
 Each stage takes the documents that the one before it left. All but the last
-return the columns of the documents table.
+return the columns of the documents table and ``row_id``, which the first one adds:
+it tells rows apart that share a ``doc_id`` or have none.
 """
 
 from __future__ import annotations
@@ -17,29 +18,27 @@ from citelink.session import scratch_path
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the current quality policy accepts. Rows without an id cannot be followed and go."""
+    """Documents that the current quality policy accepts, each with a number of its own."""
     ledger = quality.rule_ledger(docs.withColumn("row", F.struct(*docs.columns)), key="row")
-    return ledger.where(quality.passes("2")).select("row.*").where("doc_id is not null")
+    return ledger.where(quality.passes("2")).select("row.*").withColumn("row_id", F.monotonically_increasing_id())
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near duplicates, by five-word shingles and a similarity of 0.8."""
-    kept = near_duplicates.near_duplicate_groups(docs).where("kept").select("doc_id").distinct()
-    # rows that share an id are one document: any one of them stands for it
-    repeated = docs.groupBy("doc_id").count().where("count > 1").select("doc_id")
-    single = docs.join(kept, "doc_id", "left_semi").join(repeated, "doc_id", "left_anti")
-    return single.unionByName(docs.join(kept, "doc_id", "left_semi").join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])).select(docs.columns)
+    groups = near_duplicates.near_duplicate_groups(docs, key="row_id").select("row_id", "component_id").join(docs.select("row_id", "doc_id"), "row_id")
+    first = groups.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_id")).alias("first"))
+    return docs.join(first.select("first.row_id"), "row_id", "left_semi").select(docs.columns)
 
 
 def drop_leaked_tests(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without any benchmark item in them."""
-    found = decontamination.find_test_items(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    found = decontamination.find_test_items(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), key="row_id")
+    return docs.join(found.select("row_id").distinct(), "row_id", "left_anti").select(docs.columns)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with personal data in their texts replaced by its kind; ``n_chars`` follows the text."""
-    model, columns = personal_data.train(docs), docs.columns
+    model, columns = personal_data.train(docs, key="row_id"), docs.columns
     rows = docs.select(F.struct(*docs.columns).alias("row"), "text")
     found = personal_data.find_personal_data(rows, model, key="row").select("row.*", "spans")
 

@@ -9,11 +9,12 @@ def test_stages_take_effect(spark, scratch):
     item, first = prose(30), prose(80)
     # the address is made up for the test
     texts = [first, first + " more", "junk " * 90, "short", prose(50) + " " + item, prose(60) + " someone@mail.example.com", None, "", prose(3000)]
-    rows = [(i, x, "en", "s", len(x or "")) for i, x in enumerate(texts)] + [(8, texts[8], "en", "s", 1), (None, prose(70), "en", "s", 1)]
+    unnamed, other = prose(70), prose(90)
+    rows = [(i, x, "en", "s", len(x or "")) for i, x in enumerate(texts)] + [(8, texts[8], "en", "s", 1), (8, other, "en", "s", 1), (None, unnamed, "en", "s", 1), (None, texts[8], "en", "s", 1)]
     spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long").write.parquet(f"{scratch}/documents.parquet")
     spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
-    found = {r.doc_id: r.decoded for r in corpus_pipeline.run(spark, scratch).collect()}
-    assert found == {0: first, 5: texts[5].replace("someone@mail.example.com", "[email]"), 8: texts[8]}
+    found = sorted(((r.doc_id, r.decoded) for r in corpus_pipeline.run(spark, scratch).collect()), key=repr)
+    assert found == sorted([(0, first), (5, texts[5].replace("someone@mail.example.com", "[email]")), (8, texts[8]), (8, other), (None, unnamed)], key=repr)
 
 
 def test_empty_table(spark, scratch):
