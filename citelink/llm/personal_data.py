@@ -80,11 +80,12 @@ class Mentions:
             digits = re.sub("[^0-9]", "", word)
             shapes.append([hash_text("shape " + re.sub("(9+|a+)", lambda m: f"{m[0][0]}{len(m[0]) if m[0][0] == '9' else ''}", re.sub("[A-Za-z]", "a", re.sub("[0-9]", "9", word.strip(".,;:()"))))),
                            hash_text(f"digits {len(digits)} {'@' in word} {'+' in word} {word.count('.')}")])
-            stem = word.lower().strip(".,;:()").split("@")[0] if "@" in word else digits[:10] if len(digits) >= 7 else None
-            if stem and (row, stem) in same:
-                groups.append((same[row, stem], i))  # one edge to the last similar word: chains, not all pairs
-            if stem:
-                same[row, stem] = i
+            plain = word.lower().strip(".,;:()")
+            # long numbers are similar if they begin or end alike, with or without a country code; short ones have to be equal
+            stems = [plain.split("@")[0]] if "@" in word else [digits[:10], f"*{digits[-7:]}"] if len(digits) >= 7 else [plain]
+            for last in sorted({same[row, stem] for stem in stems if (row, stem) in same}):
+                groups.append((last, i))  # edges to the last similar words only: chains, not all pairs
+            same.update({(row, stem): i for stem in stems if stem})
         self.features = np.concatenate([np.array(shapes, np.int64).reshape(-1, 2), *((x % np.uint64(FEATURES)).astype(np.int64)[:, None] for x in context)], axis=1) if len(at) else np.zeros((0, 4), np.int64)
         near = np.flatnonzero((np.diff(self.row) == 0) & (np.diff(at) <= 2))
         self.near, self.similar = np.stack([near, near + 1], axis=1), np.array(groups, np.int64).reshape(-1, 2)

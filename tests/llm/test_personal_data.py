@@ -1,6 +1,8 @@
 import random
 import re
 
+import pyarrow as pa
+
 from citelink.llm import personal_data
 
 # All addresses and numbers here are made up for the test.
@@ -34,6 +36,12 @@ def test_patterns_equal_plain_search(documents):
     assert exact == sorted(((k, by_hand(x)) for k, x in rows), key=repr)
 
 
+def test_edges_between_similar_numbers():
+    texts = ["4316 and 5226 then 4316", "1.2.3.4 or 1.2.3.4", "(743) x 743", "+17435550199 is 7435550199", "12 of 300", "someone@a.example someone@b"]
+    found = personal_data.Mentions(pa.array(texts))
+    assert [(int(found.row[a]), int(b - a)) for a, b in found.similar] == [(0, 2), (1, 1), (2, 1), (3, 1), (5, 1)]
+
+
 def test_similar_words_share_their_label(documents):
     pick = random.Random(6)
     prose = lambda n: " ".join(f"w{chr(97 + pick.randrange(26))}" for _ in range(n))
