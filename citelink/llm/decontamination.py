@@ -43,11 +43,11 @@ def _shingles(text: str) -> tuple[int, np.ndarray]:
 
 
 class ItemIndex:
-    """Postings of benchmark texts. A long item has an entry for each stretch of words."""
+    """Postings of benchmark texts. A long item has an entry for each stretch of words, and questions have their own as well."""
 
     def __init__(self, ids: list[int], texts: list[str]):
         self.ids, self.parts = ids, []
-        entries, item = [], []
+        entries, item, questions = [], [], []
         for i, text in enumerate(texts):
             body = text.rstrip(" .?!\n\t")
             cut = max(body.rfind(x) for x in (".", "?", "!", "\n")) + 1  # the answer is the last sentence
@@ -56,15 +56,22 @@ class ItemIndex:
             pieces = np.array_split(hashed, -(-len(hashed) // ENTRY_WORDS)) if len(hashed) else []
             entries += pieces
             item += [i] * len(pieces)
+            question = _hashed(pa.array([text[:cut]]))[0]
+            if SHINGLE <= len(question) < len(hashed):
+                questions += [(i, x) for x in np.array_split(question, -(-len(question) // ENTRY_WORDS))]
+        whole = len(entries)  # only these count for the weights, since questions repeat their words
+        item += [i for i, _ in questions]
+        entries += [x for _, x in questions]
         self.item = np.array(item, np.int64)
         counts = [np.unique(x, return_counts=True) for x in entries]
         flat = np.concatenate([np.zeros(0, np.uint64), *(x[0] for x in counts)])
         times = np.concatenate([np.zeros(0), *(x[1] for x in counts)])
         entry = np.repeat(np.arange(len(entries)), [len(x[0]) for x in counts])
-        self.terms, term, documents = np.unique(flat, return_inverse=True, return_counts=True)
+        self.terms, term = np.unique(flat, return_inverse=True)
+        documents = np.bincount(term[entry < whole], minlength=len(self.terms))
         lengths = np.array([len(x) for x in entries], float)
-        rarity = np.log(1 + (len(entries) - documents + 0.5) / (documents + 0.5))
-        weights = rarity[term] * times * (K1 + 1) / (times + K1 * (1 - B + B * lengths[entry] / max(lengths.mean(), 1) if len(entries) else 1))
+        rarity = np.log(1 + (whole - documents + 0.5) / (documents + 0.5))
+        weights = rarity[term] * times * (K1 + 1) / (times + K1 * (1 - B + B * lengths[entry] / max(lengths[:whole].mean(), 1) if len(entries) else 1))
         weights = weights / np.bincount(entry, weights=weights, minlength=len(entries))[entry]
         order = np.lexsort((entry, term))
         self.entry, self.weight = entry[order], weights[order]
@@ -125,9 +132,10 @@ def find_test_items(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id",
     """Pairs of documents and the test items that they contain.
 
     Returns the document's key, the item's id, ``score`` (best passage, 1: all
-    words of the item), and the shares of word sequences of the question, the
+    words of the item or its question), and the shares of word sequences of the question, the
     answer (the last sentence) and the whole item that occur in the document. A
-    pair needs a score of ``threshold`` and a whole share of ``overlap``. Null and
+    pair needs a score of ``threshold``, and a whole share of ``overlap`` or the full
+    question, if that has as many words as a sequence. Null and
     empty texts and items match nothing. Repeated rows give repeated pairs.
 
     The index goes to every task, so it holds ``index_bytes`` of item text at most;
@@ -159,7 +167,7 @@ def _search(index, threshold: float, overlap: float):
                     own = hashed[word_rows[document]:word_rows[document + 1]]
                     shares = [float(np.isin(part, words.window_hashes(own, size)).mean()) if len(part) else 0.0
                               for size, part in index.value.parts[item]]
-                    if shares[2] >= overlap:
+                    if shares[2] >= overlap or (shares[0] == 1 and index.value.parts[item][0][0] == SHINGLE):
                         rows.append((before + document, index.value.ids[item], score, *shares))
                 before += len(texts)
             at, *columns = zip(*rows) if rows else [()] * 6

@@ -26,6 +26,13 @@ def test_finds_items_and_leaves_others_alone(documents, benchmark):
     assert all(r.item_overlap == 1 and r.question_overlap == 1 and r.answer_overlap == 1 for r in found if r.item_id < 80)
 
 
+def test_full_question_without_its_long_answer(spark, documents):
+    question, answer = " ".join(f"q{i}" for i in range(12)), " ".join(f"a{i}" for i in range(40))
+    table = spark.createDataFrame([(1, f"{question}? {answer}.")], "item_id long, text string")
+    found = find_test_items(documents((1, f"some words {question} and more"), (2, f"some words {question[:-8]} and more"), columns="doc_id long, text string"), table).collect()
+    assert [(r.doc_id, r.question_overlap, r.answer_overlap) for r in found] == [(1, 1, 0)]
+
+
 def test_split_index_and_empty_tables(spark, documents, benchmark):
     items, table = benchmark
     docs = documents((1, items[5][1]), (2, items[70][1]))
