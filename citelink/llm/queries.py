@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citelink.llm import bpe, decontamination, near_duplicates, personal_data, pseudo_likelihood, quality, repeated_passages, secret_scan, token_files, toxicity
-from citelink.session import scratch_path
+from citelink.llm import bpe, decontamination, near_duplicates, personal_data, pseudo_likelihood, quality, repeated_passages, secret_scan, token_alignment, token_files, toxicity
+from citelink.session import scratch_path, stored
 
 
 def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -87,3 +87,11 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document: pseudo-log-likelihood under a model trained on all documents."""
     docs = _documents(spark, tables_dir)
     return pseudo_likelihood.score(docs, pseudo_likelihood.train(docs))
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: tokens of two vocabularies, the groups that they form, and how common its overlapping id pairs are."""
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
+    aligned = token_alignment.align(_documents(spark, tables_dir)).withColumn("groups", digest)
+    counted = token_alignment.count_links(stored(aligned, "token-alignment"))
+    return counted.select(F.col("key").alias("doc_id"), "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", F.col("groups").alias("groups_sha256"))
