@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citelink.llm import bpe, decontamination, near_duplicates, personal_data, pseudo_likelihood, quality, repeated_passages, secret_scan, token_alignment, token_files, toxicity
+from citelink.llm import bpe, decontamination, near_duplicates, periodic_runs, personal_data, pseudo_likelihood, quality, repeated_passages, secret_scan, token_alignment, token_files, toxicity
 from citelink.session import scratch_path, stored
 
 
@@ -95,3 +95,14 @@ def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     aligned = token_alignment.align(_documents(spark, tables_dir)).withColumn("groups", digest)
     counted = token_alignment.count_links(stored(aligned, "token-alignment"))
     return counted.select(F.col("key").alias("doc_id"), "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", F.col("groups").alias("groups_sha256"))
+
+
+def run_report(docs: DataFrame) -> DataFrame:
+    """Per document: its number of periodic runs, the longest one, and digests of all runs and of the text without repetitions."""
+    longest = F.array_min(F.transform("runs", lambda r: F.struct((-r["length"]).alias("shorter"), r["start"].alias("start"), r["period"].alias("period"))))
+    lines = F.array_join(F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"])), "\n")
+    found = periodic_runs.find_runs(docs).withColumn("longest", longest).withColumn("length", -F.col("longest.shorter"))
+    return found.select(F.col("key").alias("doc_id"), F.size("runs").cast("long").alias("n_runs"), "longest.start", "length", "longest.period",
+                        F.floor(1000 * F.col("length") / F.col("longest.period")).alias("exponent_milli"),
+                        F.sha2(F.when(F.size("runs") > 0, F.concat(lines, F.lit("\n"))).otherwise(""), 256).alias("runs_sha256"),
+                        F.sha2("collapsed", 256).alias("collapsed_sha256"))
