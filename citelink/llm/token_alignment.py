@@ -24,7 +24,7 @@ from sentencepiece import SentencePieceProcessor
 
 from citelink.llm import bpe, chunks, words
 
-STRETCH_BYTES = 8 << 20
+STRETCH_BYTES = 2 << 20
 
 #: Bits that a pair leaves for the id of B.
 B_BITS = 32
