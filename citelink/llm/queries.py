@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citelink.llm import bpe, decontamination, near_duplicates, periodic_runs, personal_data, pseudo_likelihood, quality, repeated_passages, secret_scan, token_alignment, token_files, toxicity
+from citelink.llm import bpe, decontamination, multiset_hash, near_duplicates, periodic_runs, personal_data, pseudo_likelihood, quality, repeated_passages, secret_scan, token_alignment, token_files, toxicity
 from citelink.session import scratch_path, stored
 
 
@@ -106,3 +106,13 @@ def run_report(docs: DataFrame) -> DataFrame:
                         F.floor(1000 * F.col("length") / F.col("longest.period")).alias("exponent_milli"),
                         F.sha2(F.when(F.size("runs") > 0, F.concat(lines, F.lit("\n"))).otherwise(""), 256).alias("runs_sha256"),
                         F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def fingerprint_report(docs: DataFrame) -> DataFrame:
+    """Fingerprints of each document's ``text`` and ``edited`` text, and how alike ``text`` is to ``edited`` and to ``next_text``."""
+    text = {"a": "text", "b": "edited", "c": "next_text"}
+    found = docs.select("doc_id", F.length(F.coalesce("text", F.lit(""))).cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
+                        *(multiset_hash.fingerprint(F.col(column)).alias(name) for name, column in text.items()))
+    found = multiset_hash.likeness(multiset_hash.likeness(found, "a", "b", "near_edited"), "a", "c", "near_next")
+    return found.select("doc_id", "n_chars", "edited_sha256", multiset_hash.written(F.col("a")).alias("fingerprint"),
+                        multiset_hash.written(F.col("b")).alias("edited_fingerprint"), "near_edited", "near_next")
