@@ -2,10 +2,12 @@
 
 The test items form an inverted index with BM25 weights, scaled so that an item
 scores 1 against itself. Every passage of every document is a query. As in
-block-max WAND, upper bounds come first: the largest weight of each word in any
-item drops most passages, its largest weight in each block of items drops most
-blocks, and only the rest is scored. Whatever reaches the threshold is verified
-by the word sequences that the document shares with the question and the answer.
+block-max WAND, upper bounds come first. An entry is posted under its heaviest words
+only: the others weigh too little together to reach the threshold, so no match is
+missed and common words have hardly any postings. The largest weights in each block
+of entries then drop most blocks, and only what is left is scored in full. Whatever
+reaches the threshold is verified by the word sequences that the document shares
+with the question and the answer.
 """
 
 from __future__ import annotations
@@ -21,7 +23,11 @@ from citelink.llm import words
 
 PASSAGE, STEP = 64, 32
 ENTRY_WORDS = 48
+#: Every stretch of so many words lies within one passage.
+WITHIN_PASSAGE = PASSAGE - STEP + 1
 BLOCK = 16
+#: Postings that are worked on at once.
+POSTINGS = 1 << 18
 K1, B = 1.2, 0.75
 SHINGLE = 5
 #: Letters small, ASCII punctuation as spaces.
@@ -42,10 +48,28 @@ def _shingles(text: str) -> tuple[int, np.ndarray]:
     return size, words.distinct(words.window_hashes(hashed, size))
 
 
+def _sums(row: np.ndarray, column: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Add up values by (row, column)."""
+    keys = (row << 32) + column
+    order = np.argsort(keys, kind="stable")
+    first = np.flatnonzero(np.append(True, np.diff(keys[order]) != 0)) if len(order) else order
+    return keys[order][first] >> 32, keys[order][first] & 0xFFFFFFFF, np.add.reduceat(values[order], first) if len(first) else values
+
+
+def _starts(sorted_values: np.ndarray) -> np.ndarray:
+    """Where each run of equal values begins."""
+    return np.flatnonzero(np.append(True, np.diff(sorted_values) != 0)) if len(sorted_values) else np.zeros(0, np.int64)
+
+
 class ItemIndex:
-    """Postings of benchmark texts. A long item has an entry for each stretch of words, and questions have their own as well."""
+    """Postings of benchmark texts.
+
+    A long item has an entry for each stretch of words; an entry has to score
+    ``threshold``. A question has one more entry of its own, all of whose words
+    must be in the passage, since it counts only in full.
+    """
 
-    def __init__(self, ids: list[int], texts: list[str]):
+    def __init__(self, ids: list[int], texts: list[str], threshold: float):
         self.ids, self.parts = ids, []
         entries, item, questions = [], [], []
         for i, text in enumerate(texts):
@@ -58,11 +82,11 @@ class ItemIndex:
             item += [i] * len(pieces)
             question = _hashed(pa.array([text[:cut]]))[0]
             if SHINGLE <= len(question) < len(hashed):
-                questions += [(i, x) for x in np.array_split(question, -(-len(question) // ENTRY_WORDS))]
+                questions.append((i, question[:WITHIN_PASSAGE]))
         whole = len(entries)  # only these count for the weights, since questions repeat their words
-        item += [i for i, _ in questions]
+        self.item = np.array(item + [i for i, _ in questions], np.int64)
         entries += [x for _, x in questions]
-        self.item = np.array(item, np.int64)
+        self.need = np.where(np.arange(len(entries)) < whole, threshold, 1.0) - 1e-6
         counts = [np.unique(x, return_counts=True) for x in entries]
         flat = np.concatenate([np.zeros(0, np.uint64), *(x[0] for x in counts)])
         times = np.concatenate([np.zeros(0), *(x[1] for x in counts)])
@@ -73,27 +97,44 @@ class ItemIndex:
         rarity = np.log(1 + (whole - documents + 0.5) / (documents + 0.5))
         weights = rarity[term] * times * (K1 + 1) / (times + K1 * (1 - B + B * lengths[entry] / max(lengths[:whole].mean(), 1) if len(entries) else 1))
         weights = weights / np.bincount(entry, weights=weights, minlength=len(entries))[entry]
+        # by entry: all words with their weights, heaviest first
+        order = np.lexsort((-weights, entry))
+        self.entry_term, self.entry_weight = term[order], weights[order]
+        self.entry_starts = np.searchsorted(entry[order], np.arange(len(entries) + 1))
+        before = np.cumsum(self.entry_weight) - self.entry_weight
+        before -= before[self.entry_starts[:-1]][entry] if len(entry) else 0
+        heavy = 1 - before >= self.need[entry]  # this word and the lighter ones could reach the threshold
+        self.rest = 1 - np.bincount(entry[heavy], weights=self.entry_weight[heavy], minlength=len(entries))
+        # by word: the entries in which it is one of the heavy ones
+        term, entry, weights = self.entry_term[heavy], entry[heavy], self.entry_weight[heavy]
         order = np.lexsort((entry, term))
-        self.entry, self.weight = entry[order], weights[order]
-        self.starts = np.searchsorted(term[order], np.arange(len(self.terms) + 1))
-        block = np.flatnonzero(np.append(True, (np.diff(term[order]) != 0) | (np.diff(self.entry // BLOCK) != 0))) if len(order) else np.zeros(0, int)
+        term, self.entry, self.weight = term[order], entry[order], weights[order]
+        self.starts = np.searchsorted(term, np.arange(len(self.terms) + 2))
+        block = _starts(term * (len(entries) + 1) + self.entry // BLOCK)
         self.block, self.block_max = self.entry[block] // BLOCK, np.maximum.reduceat(self.weight, block) if len(block) else np.zeros(0)
-        self.block_starts = np.searchsorted(term[order][block], np.arange(len(self.terms) + 1))
-        self.most = np.append(np.maximum.reduceat(self.weight, self.starts[:-1]) if len(self.terms) else np.zeros(0), 0.0)
-
-    @staticmethod
-    def _sum(row: np.ndarray, column: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Add up values by (row, column)."""
-        keys = (row << 32) + column
-        order = np.argsort(keys, kind="stable")
-        first = np.flatnonzero(np.append(True, np.diff(keys[order]) != 0)) if len(order) else order
-        return keys[order][first] >> 32, keys[order][first] & 0xFFFFFFFF, np.add.reduceat(values[order], first) if len(first) else values
-
-    def search(self, hashed: np.ndarray, word_rows: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        self.block_starts = np.searchsorted(term[block], np.arange(len(self.terms) + 2))
+        edges = np.arange(0, len(entries), BLOCK)
+        self.block_lack = np.minimum.reduceat(self.need - self.rest, edges) if len(edges) else np.zeros(0)
+
+    def _candidates(self, passage: np.ndarray, found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Passages and entries whose heavy words in common leave the threshold in reach; first by block, then by entry."""
+        counts = np.diff(self.block_starts)[found]
+        at = words.ranges(self.block_starts[found], counts)
+        row, block, most = _sums(np.repeat(passage, counts), self.block[at], self.block_max[at])
+        reached = most >= self.block_lack[block]
+        open_blocks = (row[reached] << 32) + block[reached]
+        counts = np.diff(self.starts)[found]
+        at = words.ranges(self.starts[found], counts)
+        row, entry = np.repeat(passage, counts), self.entry[at]
+        kept = np.isin((row << 32) + entry // BLOCK, open_blocks)
+        row, entry, score = _sums(row[kept], entry[kept], self.weight[at][kept])
+        reached = score >= (self.need - self.rest)[entry]
+        return row[reached], entry[reached]
+
+    def search(self, hashed: np.ndarray, word_rows: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Document, item and score of every passage and entry that reach the threshold."""
-        none = np.zeros(0, np.int64)
         if not len(self.terms) or not len(hashed):
-            return none, none, np.zeros(0)
+            return
         term = np.searchsorted(self.terms, hashed)
         term[term == len(self.terms)] = 0
         term[self.terms[term] != hashed] = len(self.terms)
@@ -102,29 +143,23 @@ class ItemIndex:
         document = np.repeat(np.arange(len(sizes)), passages)
         starts = words.ranges(np.zeros(len(sizes), np.int64), passages) * STEP + word_rows[document]
         ends = np.minimum(starts + PASSAGE, word_rows[document + 1])
-        # repeated words count again here, which keeps the sum an upper bound
-        bounds = np.concatenate([[0], np.cumsum(self.most[term])])
-        likely = np.flatnonzero(bounds[ends] - bounds[starts] >= threshold - 1e-6)
-        passage = np.repeat(likely, (ends - starts)[likely])
-        found = term[words.ranges(starts[likely], (ends - starts)[likely])]
-        pairs = words.distinct((passage[found < len(self.terms)] << 32) + found[found < len(self.terms)])
-        passage, found = pairs >> 32, pairs & 0xFFFFFFFF
-        total = np.bincount(passage, weights=self.most[found], minlength=len(starts))
-        kept = total[passage] >= threshold - 1e-6
-        passage, found = passage[kept], found[kept]
-        counts = np.diff(self.block_starts)[found]
-        at = words.ranges(self.block_starts[found], counts)
-        row, block, most = self._sum(np.repeat(passage, counts), self.block[at], self.block_max[at])
-        open_blocks = ((row << 32) + block)[most >= threshold - 1e-6]
-        kept = np.isin(passage, open_blocks >> 32)
-        passage, found = passage[kept], found[kept]
-        counts = np.diff(self.starts)[found]
-        at = words.ranges(self.starts[found], counts)
-        row, entry = np.repeat(passage, counts), self.entry[at]
-        kept = np.isin((row << 32) + entry // BLOCK, open_blocks)
-        row, entry, score = self._sum(row[kept], entry[kept], self.weight[at][kept])
-        kept = score >= threshold - 1e-6
-        return document[row[kept]], self.item[entry[kept]], score[kept]
+        postings = np.concatenate([[0], np.cumsum(np.diff(self.starts)[term])])
+        likely = np.flatnonzero(postings[ends] > postings[starts])
+        load = np.cumsum((postings[ends] - postings[starts])[likely] + PASSAGE)
+        for group in np.split(likely, np.searchsorted(load, np.arange(POSTINGS, load[-1], POSTINGS))) if len(likely) else []:
+            passage = np.repeat(group, (ends - starts)[group])
+            found = term[words.ranges(starts[group], (ends - starts)[group])]
+            known = words.distinct((passage[found < len(self.terms)] << 32) + found[found < len(self.terms)])
+            row, entry = self._candidates(known >> 32, known & 0xFFFFFFFF)
+            for at in range(0, len(row), POSTINGS // ENTRY_WORDS):
+                some, own = row[at:at + POSTINGS // ENTRY_WORDS], entry[at:at + POSTINGS // ENTRY_WORDS]
+                counts = np.diff(self.entry_starts)[own]
+                places = words.ranges(self.entry_starts[own], counts)
+                asked = (np.repeat(some, counts) << 32) + self.entry_term[places]
+                there = known[np.minimum(np.searchsorted(known, asked), len(known) - 1)] == asked
+                score = np.bincount(np.repeat(np.arange(len(own)), counts), weights=self.entry_weight[places] * there, minlength=len(own))
+                kept = score >= self.need[own]
+                yield document[some[kept]], self.item[own[kept]], score[kept]
 
 
 def find_test_items(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text", item: str = "item_id", item_text: str = "text",
@@ -148,21 +183,22 @@ def find_test_items(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id",
     found = None
     for part in range(parts):
         own = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(parts)) == part).orderBy("item", "text").collect()  # at most about index_bytes
-        index = docs.sparkSession.sparkContext.broadcast(ItemIndex([r["item"] for r in own], [r["text"] for r in own]))
-        more = rows.mapInArrow(_search(index, threshold, overlap), "key long, item long, score double, question_overlap double, answer_overlap double, item_overlap double")
+        index = docs.sparkSession.sparkContext.broadcast(ItemIndex([r["item"] for r in own], [r["text"] for r in own], threshold))
+        more = rows.mapInArrow(_search(index, overlap), "key long, item long, score double, question_overlap double, answer_overlap double, item_overlap double")
         found = more if found is None else found.unionByName(more)
     return found.withColumnsRenamed({"key": key, "item": item})
 
 
-def _search(index, threshold: float, overlap: float):
+def _search(index, overlap: float):
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             before, rows = 0, []
-            for texts in words.slices(batch.column(1), 2 << 20):
+            for texts in words.slices(batch.column(1), 1 << 20):
                 hashed, word_rows = _hashed(texts)
                 best: dict[tuple[int, int], float] = {}
-                for document, item, score in zip(*(x.tolist() for x in index.value.search(hashed, word_rows, threshold))):
-                    best[document, item] = max(score, best.get((document, item), 0))
+                for found in index.value.search(hashed, word_rows):
+                    for document, item, score in zip(*(x.tolist() for x in found)):
+                        best[document, item] = max(score, best.get((document, item), 0))
                 for (document, item), score in best.items():
                     own = hashed[word_rows[document]:word_rows[document + 1]]
                     shares = [float(np.isin(part, words.window_hashes(own, size)).mean()) if len(part) else 0.0

@@ -1,7 +1,14 @@
+import math
 import random
+import re
+import tracemalloc
+from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
+from citelink.llm import decontamination
 from citelink.llm.decontamination import find_test_items
 
 
@@ -40,3 +47,70 @@ def test_split_index_and_empty_tables(spark, documents, benchmark):
     assert pairs() == pairs(index_bytes=5000) == [(1, 5), (2, 70)]
     assert find_test_items(documents(columns="doc_id long, text string"), table).collect() == []
     assert find_test_items(docs, table.limit(0)).collect() == []
+
+
+def plain_scores(items, text):
+    """BM25 of every entry against every passage of one text, word by word."""
+    split = lambda x: re.sub(r"[!-/:-@\[-`{-~]", " ", x).lower().split()
+    entries = []
+    for i, item in items:
+        hashed = split(item)
+        entries += [(i, part.tolist(), 0.5) for part in np.array_split(np.array(hashed), -(-len(hashed) // 48))]
+    whole = len(entries)
+    for i, item in items:
+        question = split(item[:item.rstrip(" .?!").rfind("?") + 1])
+        if 5 <= len(question) < len(split(item)):
+            entries.append((i, question[:33], 1))
+    known = Counter(w for _, entry, _ in entries[:whole] for w in set(entry))
+    mean = sum(len(x[1]) for x in entries[:whole]) / whole
+    rarity = {w: math.log(1 + (whole - n + 0.5) / (n + 0.5)) for w, n in known.items()}
+    weight = lambda w, entry: rarity[w] * entry.count(w) * 2.2 / (entry.count(w) + 1.2 * (0.25 + 0.75 * len(entry) / mean))
+    found, asked = {}, split(text)
+    for at in range(0, max(len(asked) - 64, 0) + 32, 32):
+        passage = set(asked[at:at + 64])
+        for i, entry, need in entries:
+            score = sum(weight(w, entry) for w in set(entry) & passage) / sum(weight(w, entry) for w in set(entry))
+            if score >= need - 1e-6:
+                found[i] = max(score, found.get(i, 0))
+    return found
+
+
+@pytest.mark.parametrize("postings", [1 << 18, 700])
+def test_search_equals_scoring_every_item_against_every_passage(monkeypatch, postings):
+    monkeypatch.setattr(decontamination, "POSTINGS", postings)
+    pick = random.Random(11)
+    word = lambda: pick.choice(["the", "of", "in"]) if pick.random() < 0.3 else f"w{int(pick.paretovariate(0.7)) % 900}"
+    items = [(i, " ".join(word() for _ in range(pick.randrange(3, 90))) + "? " + " ".join(word() for _ in range(5)) + ".") for i in range(150)]
+    texts = []
+    for _ in range(60):
+        parts = [word() for _ in range(pick.randrange(120))]
+        for _, item in pick.sample(items, 3):  # parts of items, with some words left out
+            some = item.split()[:pick.randrange(5, 95)]
+            parts += [w for w in some if pick.random() < pick.choice([0.6, 0.9, 1])]
+        texts.append(" ".join(parts))
+    index = decontamination.ItemIndex(*zip(*items), 0.5)
+    got = [{} for _ in texts]
+    for found in index.search(*decontamination._hashed(pa.array(texts))):
+        for document, item, score in zip(*found):
+            got[document][items[item][0]] = max(score, got[document].get(items[item][0], 0))
+    wanted = [plain_scores(items, text) for text in texts]
+    assert sum(map(len, wanted)) > 100
+    assert [pytest.approx(x) for x in wanted] == got
+
+
+def test_many_items_take_little_memory():
+    pick = random.Random(2)
+    words = [f"w{int(pick.paretovariate(0.5)) % 50_000}" for _ in range(300_000)]
+    items = [" ".join(words[i * 40:i * 40 + 40]) for i in range(1600)]
+    index, text = decontamination.ItemIndex(range(1600), items, 0.5), decontamination._hashed(pa.array([" ".join(words)]))
+    tracemalloc.start()
+    found = sum(len(x[0]) for x in index.search(*text))
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found >= 1600 and most < 400 << 20
+
+
+def test_null_keys(documents, benchmark):
+    items, table = benchmark
+    found = find_test_items(documents((None, items[5][1]), (None, "w1"), columns="doc_id long, text string"), table).collect()
+    assert [(r.doc_id, r.item_id) for r in found] == [(None, 5)]
