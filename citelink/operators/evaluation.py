@@ -79,6 +79,28 @@ def metrics(df: DataFrame, orientation: str = "reference", label: str = "label",
     return row.select(*[F.col(c).cast("double") for c in row.columns])
 
 
+def confusion_report(counts: DataFrame) -> DataFrame:
+    """Both orientations' metrics in percent, for rows of confusion counts.
+
+    ``counts`` has n_00, n_01, n_10 and n_11 (label, then prediction) beside any other
+    columns. Adds ``orientation`` and precision, recall, F1, class-1 value and accuracy,
+    rounded half up; the class-1 value is null if its class is empty.
+    """
+    total = F.col("n_00") + F.col("n_01") + F.col("n_10") + F.col("n_11")
+    labelled = [F.col("n_00") + F.col("n_01"), F.col("n_10") + F.col("n_11")]
+    predicted = [F.col("n_00") + F.col("n_10"), F.col("n_01") + F.col("n_11")]
+    right = [F.col("n_00"), F.col("n_11")]
+    accuracy = (right[0] + right[1]) / total
+    out = []
+    for orientation, weight, other in (("reference", predicted, labelled), ("standard", labelled, predicted)):
+        precision = sum((weight[c] / total * _ratio(right[c], other[c]) for c in (0, 1)), F.lit(0.0))
+        f1 = sum((weight[c] / total * _ratio(2 * right[c], labelled[c] + predicted[c]) for c in (0, 1)), F.lit(0.0))
+        values = {"precision": precision, "recall": accuracy, "f1": f1, "class1": F.try_divide(right[1], weight[1]), "accuracy": accuracy}
+        out.append(F.struct(F.lit(orientation).alias("orientation"), *(percent(v).alias(f"{name}_percent") for name, v in values.items())))
+    others = [c for c in counts.columns if not c.startswith("n_")]
+    return counts.withColumn("x", F.explode(F.array(*out))).select(*others, "x.orientation", "n_00", "n_01", "n_10", "n_11", *(f"x.{n}_percent" for n in values))
+
+
 def metrics_with_percent(df: DataFrame, orientation: str = "reference", label: str = "label",
                          prediction: str = "prediction") -> DataFrame:
     """``metrics`` plus precision, recall and F1 as rounded percentages."""

@@ -25,6 +25,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from citelink.operators import evaluation
 from citelink.session import checkpoint_dir, stored
 
 SEED = 1
@@ -188,6 +189,32 @@ def fit(kind: str, train: DataFrame, **overrides):
     return model, time.perf_counter() - start
 
 
+def select_depth(train: DataFrame, depths: tuple[int, ...] = (5, 10, 15), folds: int = 3, seed: int = SEED, **overrides) -> tuple[list[tuple], PipelineModel]:
+    """Choose the random forest's depth by cross-validation on ``training_input`` rows.
+
+    All rows that join the same two papers, in either orientation and with either
+    label, fall into one fold, so no pair is both learned and judged. Slots are
+    categorical by all rows. Returns (max_depth, weighted F1 of each fold, mean, chosen)
+    for each depth, and the chosen forest fitted on all rows. The smaller depth wins ties.
+    """
+    indexer = estimator("random_forest").getStages()[0].fit(train)
+    pair = F.xxhash64(F.least("source_id", "target_id"), F.greatest("source_id", "target_id"), F.lit(seed))
+    rows = indexer.transform(train).withColumn("fold", F.pmod(pair, F.lit(folds))).checkpoint(eager=True)
+
+    def forest(depth: int) -> RandomForestClassifier:
+        return estimator("random_forest", maxDepth=depth, **overrides).getStages()[1]
+
+    found = []
+    for depth in depths:
+        scores = []
+        for fold in range(folds):
+            judged = forest(depth).fit(rows.where(F.col("fold") != fold)).transform(rows.where(F.col("fold") == fold))
+            scores.append(evaluation.metrics(judged, "standard").first()["weighted_f1"])
+        found.append((depth, scores, sum(scores) / folds))
+    best = max(found, key=lambda x: (x[2], -x[0]))[0]
+    return [(*x, x[0] == best) for x in found], PipelineModel(stages=[indexer, forest(best).fit(rows)])
+
+
 def score(model, rows: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Apply a classifier: keep columns, label, prediction (0.0 / 1.0)."""
     keep = keep if keep is not None else ["source_id", "target_id"]
@@ -195,6 +222,18 @@ def score(model, rows: DataFrame, keep: list[str] | None = None) -> DataFrame:
     return out.select(*keep, "label", F.col("prediction").cast("double").alias("prediction"))
 
 
+def probabilities(model, rows: DataFrame, slots: list[str], keep: list[str] | None = None) -> DataFrame:
+    """Apply a classifier to feature rows without a label: keep columns, probability of a link, prediction (0.0 / 1.0).
+
+    No feature in ``slots`` may be null or NaN (see ``skip_invalid``). A value that a
+    tree model's categorical slot did not have in training takes part as one more category.
+    """
+    keep = keep if keep is not None else ["source_id", "target_id"]
+    unseen = {x.getParam("handleInvalid"): "keep" for x in getattr(model, "stages", []) if x.hasParam("handleInvalid")}
+    out = model.transform(with_vector(rows.select(*keep, feature_array(slots).alias("features"))), unseen)
+    return out.select(*keep, vector_to_array("probability")[1].alias("probability"), F.col("prediction").cast("double").alias("prediction"))
+
+
 def cluster(model, rows: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Apply a clusterer: keep columns, label, cluster id (0 / 1) read as the predicted link."""
     keep = keep if keep is not None else ["source_id", "target_id"]

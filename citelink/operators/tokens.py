@@ -19,14 +19,25 @@ def tokenized(papers: DataFrame, column: str) -> DataFrame:
                     tx.remove_stop_words(F.col("_raw")).alias("tokens")))
 
 
+def _spread(papers: DataFrame) -> DataFrame:
+    """Deal out the rows of a small file that would keep only a few cores busy."""
+    cores = papers.sparkSession.sparkContext.defaultParallelism
+    return papers.repartition(cores) if papers.rdd.getNumPartitions() < cores else papers
+
+
 def term_counts(papers: DataFrame, column: str = "abstract") -> DataFrame:
     """(paper_id, term, n): how often each distinct term occurs in a paper's text.
 
-    The explode keeps rows of one paper in its partition, so the partial
-    aggregation collapses repeats before the shuffle.
+    A paper is one row, so its terms are sorted and counted in place; only the
+    distinct ones become rows, and nothing is shuffled.
     """
-    return (papers.select("paper_id", F.explode(tx.terms(F.col(column))).alias("term"))
-            .groupBy("paper_id", "term").agg(F.count(F.lit(1)).alias("n")))
+    rows = _spread(papers.select("paper_id", column)).select("paper_id", F.sort_array(tx.terms(F.col(column))).alias("terms")).where(F.size("terms") > 0)
+    # where a term differs from the one before it, a new one begins
+    begins = F.filter(F.sequence(F.lit(0), F.size("terms") - 1), lambda i: ~F.get("terms", i).eqNullSafe(F.get("terms", i - 1)))
+    rows = rows.select("paper_id", "terms", begins.alias("begins"))
+    ends = F.concat(F.slice("begins", F.lit(2), F.size("begins")), F.array(F.size("terms")))
+    counted = F.zip_with("begins", ends, lambda i, end: F.struct(F.get("terms", i).alias("term"), (end - i).cast("bigint").alias("n")))
+    return rows.select("paper_id", F.explode(counted).alias("x")).select("paper_id", "x.*")
 
 
 def vocabulary(counts: DataFrame, cap: int = VOCABULARY_CAP) -> DataFrame:

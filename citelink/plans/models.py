@@ -26,22 +26,38 @@ class SupervisedData:
     test: DataFrame
 
 
+@dataclass
+class FeatureSources:
+    """What the twelve features of any pair are looked up in: paper texts, and vertices of the training graph."""
+    index: pair_features.TextIndex
+    vertices: DataFrame
+
+    def features(self, pairs: DataFrame) -> DataFrame:
+        """``pairs`` with five text and seven graph features; pairs naming an unknown paper drop out."""
+        return graph.graph_features(pair_features.text_features(pairs, self.index), self.vertices)
+
+
+def feature_sources(spark: SparkSession, tables_dir: str) -> FeatureSources:
+    """The clean papers' text index and the graph of positive training pairs."""
+    checkpoint_dir(spark)
+    index = tables.text_index(spark, tables_dir).checkpointed()
+    return FeatureSources(index, graph.vertex_features(labels.positive_edges(tables.labelled_pairs(spark, tables_dir))))
+
+
+def training_rows(spark: SparkSession, tables_dir: str, sources: FeatureSources) -> DataFrame:
+    """Labelled pairs with their twelve features, label = edge."""
+    return sources.features(tables.valid_labelled_pairs(spark, tables_dir)).withColumnRenamed("edge", "label")
+
+
 def supervised_data(spark: SparkSession, tables_dir: str) -> SupervisedData:
     """Twelve features (five text, seven graph) for labelled and candidate pairs.
 
     Graph features come from the graph of positive training pairs, the same
     graph for both sides, so scoring sees the features training saw.
     """
-    checkpoint_dir(spark)
-    index = tables.text_index(spark, tables_dir).checkpointed()
-    labelled = tables.valid_labelled_pairs(spark, tables_dir)
-    vertex = graph.vertex_features(labels.positive_edges(tables.labelled_pairs(spark, tables_dir)))
-    train_text = pair_features.text_features(labelled, index)
-    train = graph.graph_features(train_text, vertex).withColumnRenamed("edge", "label")
-    cand = tables.candidate_pairs(spark, tables_dir)
-    test_text = labels.edge_label(pair_features.text_features(cand, index), tables.citations(spark, tables_dir))
-    test = graph.graph_features(test_text, vertex)
-    return SupervisedData(train=train, test=test)
+    sources = feature_sources(spark, tables_dir)
+    test = labels.edge_label(sources.features(tables.candidate_pairs(spark, tables_dir)), tables.citations(spark, tables_dir))
+    return SupervisedData(train=training_rows(spark, tables_dir, sources), test=test)
 
 
 def assemble_supervised(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -126,6 +142,14 @@ def train_boosted_trees(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _classifier_query(spark, tables_dir, "boosted_trees")
 
 
+def forest_depth_selection(spark: SparkSession, tables_dir: str, model_path: str | None = None, **settings) -> DataFrame:
+    """Weighted F1 of random forests of depth 5, 10 and 15 in three folds of the labelled pairs; saves the chosen one, fitted on all."""
+    rows = learning.assemble(training_rows(spark, tables_dir, feature_sources(spark, tables_dir)), SUPERVISED_SLOTS)
+    found, model = learning.select_depth(learning.training_input(rows), **settings)
+    writers.save_model(model, model_path or scratch_path(spark, "model-random_forest"))
+    return spark.createDataFrame(found, "max_depth int, fold_f1 array<double>, mean_f1 double, chosen boolean")
+
+
 def run_clusterer(kind: str, rows: DataFrame, model_path: str | None = None, **overrides) -> ModelRun:
     """Fit a 2-cluster model on assembled text rows and apply it to the same rows.
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from citelink.functions import text as tx
 from citelink.operators import labels, pair_features, tokens
 from citelink.plans import sql, tables
-from citelink.session import scratch_path
+from citelink.session import scratch_path, stored
 
 log = logging.getLogger("citelink.queries")
 
@@ -224,7 +224,7 @@ where p.edge in (0, 1)""")
 def skip_invalid_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Candidate feature rows without a null or NaN feature (what a model can take)."""
     from citelink.operators import learning
-    kept, removed = learning.skip_invalid(tables.candidate_text_features(spark, tables_dir))
+    kept, removed = learning.skip_invalid(stored(tables.candidate_text_features(spark, tables_dir), "candidate-features"))
     log.info("feature rows removed for a null or NaN feature: %d", removed.count())
     return kept
 

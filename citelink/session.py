@@ -65,6 +65,13 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{base}/citelink-{name}-{uuid.uuid4().hex[:12]}"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists on the file system that the path names."""
+    sc = spark.sparkContext
+    found = sc._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(sc._jsc.hadoopConfiguration()).exists(found)
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write once to the shared checkpoint folder and read back.
 

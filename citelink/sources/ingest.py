@@ -10,10 +10,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citelink.operators import papers as paper_ops
+from citelink.sources import readers, writers
 
 
 @dataclass
@@ -51,6 +52,36 @@ def load_papers(raw: DataFrame, out_dir: str) -> IngestResult:
                         report=_write(report, f"{out}/papers_repeated_ids"))
 
 
+def load_papers_file(spark: SparkSession, path: str, out_dir: str) -> IngestResult:
+    """``load_papers`` of comma-separated text. Records that do not fit the schema are written to ``papers_file_quarantine``."""
+    raw, broken = readers.read_papers(spark, path)
+    loaded = load_papers(raw, out_dir)
+    return IngestResult(loaded.valid, _write(broken, f"{out_dir.rstrip('/')}/papers_file_quarantine"), loaded.report)
+
+
+#: The first line of a training pair file.
+PAIR_HEADER = "Source Target Edge"
+
+
+def load_edge_files(spark: SparkSession, training: str, citations: str, out_dir: str) -> IngestResult:
+    """Load links from the training pair file and the citation edge list into one edge table.
+
+    (origin, src, dst): 'training' for pairs whose third field is 1, 'citations' for
+    every edge. Repeats, self links and orientation are kept. The training links are
+    also written as a headerless edge list (``training_edges``), and lines without two
+    integer ids as ``edges_quarantine``.
+    """
+    out = out_dir.rstrip("/")
+    pairs, odd_pairs = readers.read_links(spark, training)
+    edges, odd_edges = readers.read_links(spark, citations)
+    links = pairs.where(F.col("rest") == "1").select("src", "dst")
+    writers.write_edges(links, f"{out}/training_edges")
+    table = (readers.read_edge_list(spark, f"{out}/training_edges").select(F.lit("training").alias("origin"), "src", "dst")
+             .unionByName(edges.select(F.lit("citations").alias("origin"), "src", "dst")))
+    odd = odd_pairs.where(F.col("value") != PAIR_HEADER).withColumn("origin", F.lit("training")).unionByName(odd_edges.withColumn("origin", F.lit("citations")))
+    return IngestResult(_write(table, f"{out}/edges"), _write(odd, f"{out}/edges_quarantine"))
+
+
 def load_citations(raw: DataFrame, out_dir: str) -> IngestResult:
     """Keep every row with both ids (repeats, self citations, unknown ids stay)."""
     out = out_dir.rstrip("/")

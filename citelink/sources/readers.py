@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from citelink.sources import schemas
+from citelink.sources import records, schemas
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -35,10 +35,26 @@ def read_pairs(spark: SparkSession, path: str, sep: str = " ", labelled: bool =
             .option("mode", "PERMISSIVE").csv(path))
 
 
-def read_nodes(spark: SparkSession, path: str) -> DataFrame:
-    """Read a comma separated, quoted node table with a header."""
-    return (spark.read.schema(schemas.PAPERS).option("header", True).option("quote", '"')
-            .option("escape", '"').option("multiLine", True).csv(path))
+def read_papers(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """Read comma-separated papers with a header; returns them and the records that do not fit the schema.
+
+    Quoted texts may hold line breaks; large files are read in parallel all the same.
+    """
+    return records.parse_records(records.read_records(spark, path), schemas.PAPERS)
+
+
+def read_links(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """Read lines of ``src dst`` and further fields, separated by spaces or tabs.
+
+    Returns (src, dst, rest) with the third field or null, and the lines (value) that do
+    not begin with two 64-bit integers. Lines that start with ``#`` are comments.
+    """
+    lines = spark.read.text(path).where(~F.col("value").startswith("#"))
+    fields = F.split(F.regexp_replace("value", r"^[ \t]+", ""), r"[ \t]+")
+    read = lines.select("value", *(F.when(F.get(fields, F.lit(i)).rlike(r"^[+-]?\d+$"), F.get(fields, F.lit(i)).try_cast("bigint")).alias(name) for i, name in enumerate(("src", "dst"))),
+                        F.get(fields, F.lit(2)).alias("rest"))
+    fits = F.col("src").isNotNull() & F.col("dst").isNotNull()
+    return read.where(fits).select("src", "dst", "rest"), read.where(~fits).select("value")
 
 
 def read_features(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -66,17 +82,8 @@ def read_labelled_points(spark: SparkSession, path: str, n_features: int = 5) ->
 
 
 def read_edge_list(spark: SparkSession, path: str) -> DataFrame:
-    """Read a white-space separated ``src dst`` edge list; ``#`` lines are comments.
-
-    Any run of spaces or tabs separates the two ids; extra tokens are ignored.
-    Duplicate edges, self loops and orientation are kept.
-    """
-    lines = spark.read.text(path)
-    parts = F.split(F.trim(F.col("value")), r"\s+")
-    return (lines
-            .filter(~F.col("value").startswith("#") & (F.trim(F.col("value")) != ""))
-            .select(parts.getItem(0).cast("bigint").alias("src"),
-                    parts.getItem(1).cast("bigint").alias("dst")))
+    """The links of ``read_links`` as (src, dst); repeated edges, self loops and orientation are kept."""
+    return read_links(spark, path)[0].select("src", "dst")
 
 
 def read_ids(spark: SparkSession, path: str) -> DataFrame:

@@ -17,6 +17,16 @@ def write_features(df: DataFrame, path: str) -> None:
      .option("nanValue", "NaN").csv(path))
 
 
+def write_papers(df: DataFrame, path: str) -> None:
+    """Write papers as comma-separated text with a header; ``records`` reads any text back unchanged.
+
+    Fields with commas, quotes or line breaks stand in quotes. A null is nothing
+    between two commas, an empty string two quotes.
+    """
+    (df.write.mode("overwrite").option("header", True).option("quote", '"').option("escape", '"').option("nullValue", "").option("emptyValue", '""')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
+
+
 def write_edges(df: DataFrame, path: str, single_file: bool = False) -> None:
     """Write a two-column edge list without a header, space separated.
 
@@ -43,9 +53,10 @@ def write_ids(df: DataFrame, path: str, col: str = "paper_id") -> None:
     df.select(F.col(col).cast("string")).write.mode("overwrite").text(path)
 
 
-def write_pairs(df: DataFrame, path: str, source: str = "source_id", target: str = "target_id") -> None:
-    """Write a pair list space separated with the header ``Source Target``."""
-    (df.select(F.col(source).alias("Source"), F.col(target).alias("Target"))
+def write_pairs(df: DataFrame, path: str, source: str = "source_id", target: str = "target_id", edge: str | None = None) -> None:
+    """Write a pair list space separated with the header ``Source Target``, and ``Edge`` if that column is named."""
+    names = {source: "Source", target: "Target"} | ({edge: "Edge"} if edge else {})
+    (df.select(*(F.col(c).alias(name) for c, name in names.items()))
      .write.mode("overwrite").option("header", True).option("sep", " ").csv(path))
 
 

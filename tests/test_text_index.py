@@ -48,3 +48,12 @@ def test_links_to_undescribed_papers_count_in_the_job(spark, sf001, scratch):
 
 def jobs_schema(spark, folder):
     return spark.read.csv(f"{folder}/testing_set_with_features_labeled", header=True, inferSchema=True).schema
+
+
+def test_terms_are_counted_where_the_paper_lies(spark):
+    texts = ["b a b  B the c a b", "", None, "x", "the of", "é É è"]
+    papers = spark.createDataFrame(list(enumerate(texts)), "paper_id long, abstract string").repartition(8)
+    counts = tokens.term_counts(papers)
+    plan = counts._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "hashpartitioning" not in plan  # that of the test's own rows
+    assert sorted(map(tuple, counts.collect())) == [(0, "", 1), (0, "a", 2), (0, "b", 4), (0, "c", 1), (3, "x", 1), (5, "è", 1), (5, "é", 2)]
