@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citelink.llm import words
@@ -212,16 +212,14 @@ def find_personal_data(docs: DataFrame, model: dict[str, np.ndarray] | None, key
             .mapInArrow(scan, f"key {kind}, spans array<struct<kind: string, start: int, end: int, exact: boolean>>").withColumnRenamed("key", key))
 
 
-def mask(text: str | None, spans: list) -> str | None:
+def mask(text: Column, spans: Column) -> Column:
     """The text with each span replaced by its kind in brackets; overlapping spans become one."""
-    if not text or not spans:
-        return text
-    out, at = [], 0
-    for span in sorted(spans, key=lambda s: (s["start"], -s["end"])):
-        if span["start"] >= at:
-            out += [text[at:span["start"]], f"[{span['kind']}]"]
-        at = max(at, span["end"])
-    return "".join([*out, text[at:]])
+    ordered = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"].alias("start"), (-s["end"]).alias("back"), s["kind"].alias("kind"))))
+    begin = F.struct(F.lit("").alias("out"), F.lit(0).alias("at"))
+    return F.aggregate(ordered, begin, lambda done, s: F.struct(
+        F.when(s["start"] >= done["at"], F.concat(done["out"], F.substring(text, done["at"] + 1, s["start"] - done["at"]), F.lit("["), s["kind"], F.lit("]")))
+        .otherwise(done["out"]).alias("out"), F.greatest(done["at"], -s["back"]).alias("at")),
+        lambda done: F.concat(done["out"], F.substring(text, done["at"] + 1, F.length(text))))
 
 
 _SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("exact", pa.bool_())]))

@@ -2,6 +2,7 @@ import random
 import re
 
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 from citelink.llm import personal_data
 
@@ -57,8 +58,10 @@ def test_similar_words_share_their_label(documents):
     assert found[901] == []
 
 
-def test_masks_and_empty_table(documents):
-    spans = [{"kind": "email", "start": 2, "end": 7}, {"kind": "ip", "start": 5, "end": 9}]
-    assert personal_data.mask("a bcdefghi j", spans) == "a [email]i j"
+def test_masks_and_empty_table(spark, documents):
+    rows = [("a bcdéfghi j", [("ip", 5, 9), ("email", 2, 7)]), ("é12", [("card", 1, 3)]), ("a", []), (None, []), ("", [])]
+    table = spark.createDataFrame(rows, "text string, spans array<struct<kind: string, start: int, end: int>>")
+    masked = table.select(personal_data.mask(F.col("text"), F.col("spans")))
+    assert [r[0] for r in masked.collect()] == ["a [email]i j", "é[card]", "a", None, ""]
     docs = documents(columns="doc_id long, text string")
     assert personal_data.find_personal_data(docs, personal_data.train(docs)).collect() == []

@@ -21,3 +21,10 @@ def test_empty_table(spark, scratch):
     spark.createDataFrame([], "doc_id long, text string, lang string, source string, n_chars long").write.parquet(f"{scratch}/documents.parquet")
     spark.createDataFrame([], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
     assert corpus_pipeline.run(spark, scratch).collect() == []
+
+
+def test_a_column_with_the_name_of_the_row_number_is_replaced(spark):
+    text = " ".join(f"w{i}" for i in range(80))
+    docs = spark.createDataFrame([(1, text, "mine", "own")], "doc_id long, text string, corpus_row string, row string")
+    kept = corpus_pipeline.keep_good_texts(spark, docs, "")
+    assert sorted(kept.columns) == ["corpus_row", "doc_id", "row", "text"] and dict(kept.dtypes)["corpus_row"] == "bigint" and kept.first()["row"] == "own"
