@@ -9,7 +9,7 @@ once, each step with one look into a table.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -106,8 +106,11 @@ def _part_bounds(docs: DataFrame, key: str, parts: int) -> np.ndarray:
     return words.distinct(np.array(found if at and found else [], np.int64))
 
 
-def _pieces(docs: DataFrame, key: str, text: str, bounds: np.ndarray) -> DataFrame:
-    """(part, chunk, blob): like ``chunks.pack``, with the documents of different parts in different chunks."""
+def _pieces(docs: DataFrame, key: str, text: str, bounds: np.ndarray, write: Callable[[int, int, list], pa.RecordBatch], schema: str) -> DataFrame:
+    """Cut the documents into chunks with those of one part each, and write a batch for every (part, chunk, documents).
+
+    Both uses of a chunk take the documents straight from here, so a task needs one Python worker only.
+    """
     def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chunk, held = TaskContext.get().partitionId() << 32, {}
         for batch in parts:
@@ -122,11 +125,11 @@ def _pieces(docs: DataFrame, key: str, text: str, bounds: np.ndarray) -> DataFra
         yield from out(chunk, held)
 
     def out(chunk: int, held: dict) -> Iterator[pa.RecordBatch]:
-        for i, (part, own) in enumerate(held.items()):
-            packed = chunks._packed(chunk + i, own)
-            yield pa.RecordBatch.from_arrays([pa.array([part], pa.int64()), *packed.columns], ["part", "chunk", "blob"])
+        for i, part in enumerate(list(held)):
+            yield write(part, chunk + i, held[part])
+            held[part] = []
 
-    return docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text")).mapInArrow(batches, "part long, chunk long, blob binary")
+    return docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text")).mapInArrow(batches, schema)
 
 
 def write_tokens(docs: DataFrame, path: str, key: str = "doc_id", text: str = "text", tokenizer: str | None = None,
@@ -141,13 +144,16 @@ def write_tokens(docs: DataFrame, path: str, key: str = "doc_id", text: str = "t
     spark, size = docs.sparkSession, chunks.text_size(docs, text)
     shift = bpe.block_shift(size)
     definition = bpe.shared_vocabulary(docs, tokenizer)
-    packed = _pieces(docs, key, text, _part_bounds(docs, key, 1 + size // part_bytes))
+    bounds = _part_bounds(docs, key, 1 + size // part_bytes)
 
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part, chunk, blob in zip(batch.column(0), batch.column(1), batch.column(2)):
-                message = bpe.ChunkWords(chunks.unpack(blob)).messages(chunk.as_py(), shift)
-                yield pa.RecordBatch.from_arrays([pa.array([part.as_py()] * len(message), pa.int64()), *message.columns], ["part", *message.schema.names])
+    def with_part(part: int, batch: pa.RecordBatch) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array([part] * len(batch), pa.int64()), *batch.columns], ["part", *batch.schema.names])
+
+    def send(part: int, chunk: int, own: list) -> pa.RecordBatch:
+        return with_part(part, bpe.ChunkWords(pa.Table.from_batches(own).combine_chunks()).messages(chunk, shift))
+
+    packed = _pieces(docs, key, text, bounds, lambda part, chunk, own: with_part(part, chunks._packed(chunk, own)), "part long, chunk long, blob binary")
+    messages = _pieces(docs, key, text, bounds, send, "part long, " + bpe.MESSAGE)
 
     def encode_words(_: tuple, group: pa.Table) -> pa.Table:
         found, sent = bpe.table_words(group)
@@ -160,8 +166,8 @@ def write_tokens(docs: DataFrame, path: str, key: str = "doc_id", text: str = "t
         first = pa.array([chunks.squeeze(totals), *[None] * (len(out) - 1)], pa.binary())
         return out.add_column(0, "part", group["part"]).append_column("totals", first)
 
-    found = stored(packed.mapInArrow(send, "part long, " + bpe.MESSAGE).groupBy("block")
-                          .applyInArrow(encode_words, f"part long, {bpe.ANSWER}, totals binary"), "word-ids")
+    found = stored(messages.groupBy("block")
+                   .applyInArrow(encode_words, f"part long, {bpe.ANSWER}, totals binary"), "word-ids")
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
