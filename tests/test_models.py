@@ -68,3 +68,18 @@ def test_kmeans_cluster_ids(spark, sf001):
     assert ids <= {0, 1}
     again = models.run_clusterer("kmeans", rows)
     assert sorted(map(tuple, again.test_predictions.collect())) == sorted(map(tuple, run.test_predictions.collect()))
+
+
+@pytest.mark.parametrize("kind,settings", [("linear_svm", {"maxIter": 200}), ("neural_network", {"maxIter": 200}), ("random_forest", {"maxDepth": 6})])
+def test_other_classifiers_are_no_worse_than_the_majority(supervised, kind, settings):
+    run = models.run_classifier(kind, supervised, evaluate=True, **settings)
+    f1 = evaluation.metrics(run.train_predictions, "standard").first()["weighted_f1"]
+    assert f1 >= _majority_f1(run.train_predictions) and run.test_predictions.where("prediction not in (0.0, 1.0)").count() == 0
+
+
+@pytest.mark.parametrize("kind", ["kmeans", "bisecting_kmeans", "gaussian_mixture"])
+def test_clusterers_tell_two_distant_groups_apart(spark, kind):
+    rows = [(i, i % 2, i % 2, [5.0 * (i % 2) + (i * 7 % 10) / 10, (i * 3 % 10) / 10]) for i in range(80)]
+    table = spark.createDataFrame(rows, "source_id bigint, target_id bigint, label int, features array<double>")
+    found = models.run_clusterer(kind, table).test_predictions.groupBy("label").agg(F.collect_set("cluster").alias("c")).collect()
+    assert sorted(r.c for r in found) == [[0], [1]]
