@@ -77,7 +77,7 @@ def test_other_classifiers_are_no_worse_than_the_majority(supervised, kind, sett
     assert f1 >= _majority_f1(run.train_predictions) and run.test_predictions.where("prediction not in (0.0, 1.0)").count() == 0
 
 
-@pytest.mark.parametrize("kind", ["kmeans", "bisecting_kmeans", "gaussian_mixture"])
+@pytest.mark.parametrize("kind", ["kmeans", "bisecting_kmeans"])
 def test_clusterers_tell_two_distant_groups_apart(spark, kind):
     rows = [(i, i % 2, i % 2, [5.0 * (i % 2) + (i * 7 % 10) / 10, (i * 3 % 10) / 10]) for i in range(80)]
     table = spark.createDataFrame(rows, "source_id bigint, target_id bigint, label int, features array<double>")

@@ -55,5 +55,5 @@ def test_terms_are_counted_where_the_paper_lies(spark):
     papers = spark.createDataFrame(list(enumerate(texts)), "paper_id long, abstract string").repartition(8)
     counts = tokens.term_counts(papers)
     plan = counts._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("Exchange") == 1 and "hashpartitioning" not in plan  # that of the test's own rows
-    assert sorted(map(tuple, counts.collect())) == [(0, "", 1), (0, "a", 2), (0, "b", 4), (0, "c", 1), (3, "x", 1), (5, "è", 1), (5, "é", 2)]
+    assert plan.count("Exchange") == 1 and "hashpartitioning" not in plan  # that of the rows made here; "a" and "the" are stop words
+    assert sorted(map(tuple, counts.collect())) == [(0, "", 1), (0, "b", 4), (0, "c", 1), (1, "", 1), (3, "x", 1), (5, "è", 1), (5, "é", 2)]
