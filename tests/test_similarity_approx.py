@@ -37,6 +37,22 @@ def test_similar_pairs_against_brute_force(spark, sf001):
     assert len(set(got) & set(want)) >= 0.9 * len(want)
 
 
+def test_unrelated_sets_that_share_a_band_are_no_candidates(spark):
+    # made-up sets: 25 of 100 terms are common to all, so their Jaccard similarity is 0.14
+    rows = [(i, [f"common{j}" for j in range(25)] + [f"own{i}-{j}" for j in range(75)]) for i in range(200)]
+    rows += [(1000, [f"x{j}" for j in range(50)]), (1001, [f"x{j}" for j in range(49)])]
+    found = {tuple(r) for r in similarity.candidate_pairs(spark.createDataFrame(rows, "rep bigint, terms array<string>"), 0.8, 20, 4).collect()}
+    assert (1000, 1001) in found
+    assert len(found) < 60  # by chance, about 165 of the 19,900 pairs share a band
+
+
+def test_copies_are_paired_in_slices(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "COPIES_PER_SLICE", 3)
+    sets = spark.createDataFrame([(i, ["a", "b"]) for i in range(20)], "paper_id bigint, terms array<string>")
+    got = sorted((r[0], r[1]) for r in similarity.similar_pairs(sets).collect())
+    assert got == list(itertools.combinations(range(20), 2))
+
+
 def test_frequent_terms_error_bound(spark, sf001):
     cleaned = tables.clean_papers(spark, sf001)
     from citelink.functions import text as tx
