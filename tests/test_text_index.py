@@ -57,3 +57,14 @@ def test_terms_are_counted_where_the_paper_lies(spark):
     plan = counts._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1 and "hashpartitioning" not in plan  # that of the rows made here; "a" and "the" are stop words
     assert sorted(map(tuple, counts.collect())) == [(0, "", 1), (0, "b", 4), (0, "c", 1), (1, "", 1), (3, "x", 1), (5, "è", 1), (5, "é", 2)]
+
+
+def test_abstracts_are_compared_in_the_row_of_the_pair(spark):
+    papers = spark.createDataFrame([(1, "t", "b b c c c zz", "x", 2000), (2, "t", "b c q", "x", 2001)],
+                                   "paper_id long, title string, abstract string, authors string, year int")
+    pairs = spark.createDataFrame([(2, 1)], "source_id long, target_id long")
+    for cap, cosine in ((1, 1.0), (100, 2 / 3)):  # terms outside the vocabulary count for the overlap only
+        found = pair_features.text_features(pairs, pair_features.text_index(papers, cap))
+        assert "term#" not in "".join(x for x in found._jdf.queryExecution().executedPlan().toString().splitlines() if "source_id" in x)
+        row = found.first()
+        assert row.num_of_same_words_in_abstract == 5 and abs(row.cosine_similarity - cosine) < 1e-12
