@@ -42,7 +42,7 @@ def run(edges: DataFrame, state_dir: str, tol: float = graph.DEFAULT_TOL, reset:
     planned stop); calling ``run`` again with the same folder continues.
     """
     spark = edges.sparkSession
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    partitions = graph.round_partitions(edges)
 
     def save(state: DataFrame, round_no: int) -> DataFrame:
         path = _state_path(state_dir, round_no)
@@ -56,5 +56,5 @@ def run(edges: DataFrame, state_dir: str, tol: float = graph.DEFAULT_TOL, reset:
     if done is not None:
         start = spark.read.parquet(_state_path(state_dir, done)).repartition(partitions, "id")
     state, rounds = graph.pagerank_state(edges, tol, reset, max_rounds=stop_after, start=start,
-                                         start_round=done or 0, save=save)
+                                         start_round=done or 0, save=save, partitions=partitions)
     return graph.rescale(state), rounds

@@ -73,3 +73,10 @@ def test_pagerank_round_reads_edges_bucketed(spark, edges, capsys):
     # the messages are shuffled once, by receiver
     assert "Bucketed: true" in text
     assert text.count("Exchange hashpartitioning(dst") == 1
+
+
+def test_rounds_on_few_edges_take_few_tasks(spark, monkeypatch):
+    edges = spark.range(10).selectExpr("id as src", "id + 1 as dst")
+    assert graph.round_partitions(edges) == 2
+    monkeypatch.setattr(graph, "EDGES_PER_PARTITION", 1)
+    assert graph.round_partitions(edges) == min(12, int(spark.conf.get("spark.sql.shuffle.partitions")))
