@@ -75,6 +75,12 @@ def test_pagerank_round_reads_edges_bucketed(spark, edges, capsys):
     assert text.count("Exchange hashpartitioning(dst") == 1
 
 
+def test_a_round_has_rows_only_for_vertices_that_gain(edges):
+    with graph.bucketed_edges(edges, 2) as weighted:
+        gains = graph._round(graph._initial_state(edges, 0.15, 2), weighted, 1e-4, 0.15)
+        assert {r["id"] for r in gains.collect()} == {1, 2, 3, 4, 6}  # nothing points to 5
+
+
 def test_rounds_on_few_edges_take_few_tasks(spark, monkeypatch):
     edges = spark.range(10).selectExpr("id as src", "id + 1 as dst")
     assert graph.round_partitions(edges) == 2
