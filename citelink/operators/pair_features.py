@@ -7,13 +7,14 @@ minus source).
 Plan shape. The paper table is turned once into a ``TextIndex`` whose ``nodes``
 hold one row per paper: title tokens, authors, year, and the abstract's distinct
 terms, grouped by how often they occur in it. A term of the vocabulary is given by
-its rank there, so an abstract takes a few bytes per term; only rare terms are texts.
+its rank there, in two bytes if it is one of the most common; only rare terms are texts.
 
 Each pair row meets its two node rows through equi-joins on the ids, and all
 features are computed in the row. Terms are compared as hashed sets, which takes
 time in proportion to their number, also in abstracts of thousands of words. What is
-shuffled grows with the pairs, not with pairs x terms rows; a paper that occurs in
-very many pairs is a skewed join key, which adaptive execution splits.
+shuffled grows with the pairs, not with pairs x terms rows. The source side travels with
+the pairs, since it is needed as plain sets, without counts. A paper that occurs in very
+many pairs is a skewed join key, which adaptive execution splits.
 """
 
 from __future__ import annotations
@@ -32,6 +33,10 @@ TEXT_FEATURE_NAMES = ["cosine_similarity", "num_of_same_words_in_title", "num_of
                       "have_same_authors", "year_gap"]
 _ABSTRACT_FEATURES = {"cosine_similarity", "num_of_same_words_in_abstract"}
 
+#: Terms of an abstract by kind: ranks that fit into two bytes, further ranks, and terms outside the vocabulary.
+_KINDS = {"common": "smallint", "known": "int", "rare": "string"}
+_LAST_COMMON = 32_767
+
 
 def _side(df: DataFrame, side: str, cols: list[str]) -> DataFrame:
     return df.select(F.col("paper_id").alias(f"{side}_id"),
@@ -73,11 +78,15 @@ def text_index(papers: DataFrame, vocab_cap: int = tokens.VOCABULARY_CAP) -> Tex
     counts = stored(tokens.term_counts(papers, "abstract"), "term-counts")
     vocab = stored(tokens.vocabulary(counts, vocab_cap), "vocabulary")
     terms = tokens.vocabulary_terms(counts, vocab)
+    common = F.col("rank") <= _LAST_COMMON
     by_count = (terms.groupBy("paper_id", "n")
-                .agg(F.collect_list("rank").alias("known"), F.collect_list(F.when(F.col("in_vocab") == 0, F.col("term"))).alias("rare")))
+                .agg(F.collect_list(F.when(common, F.col("rank").cast("smallint"))).alias("common"),
+                     F.collect_list(F.when(~common, F.col("rank"))).alias("known"),
+                     F.collect_list(F.when(F.col("in_vocab") == 0, F.col("term"))).alias("rare")))
     abstracts = (by_count.groupBy("paper_id")
-                 .agg(F.collect_list(F.struct("n", "known", "rare")).alias("abstract_terms"), F.sum(F.size("known")).cast("int").alias("set_size")))
-    none = F.array().cast("array<struct<n:bigint,known:array<int>,rare:array<string>>>")
+                 .agg(F.collect_list(F.struct("n", *_KINDS)).alias("abstract_terms"),
+                      F.sum(F.size("common") + F.size("known")).cast("int").alias("set_size")))
+    none = F.array().cast(f"array<struct<n:bigint,{','.join(f'{k}:array<{v}>' for k, v in _KINDS.items())}>>")
     nodes = (papers.select("paper_id", tx.terms(F.col("title")).alias("title_tokens"), "authors", "year")
              .join(abstracts, "paper_id", "left")
              .select("paper_id", "title_tokens", F.coalesce("set_size", F.lit(0)).alias("set_size"),
@@ -87,9 +96,11 @@ def text_index(papers: DataFrame, vocab_cap: int = tokens.VOCABULARY_CAP) -> Tex
 
 def _shared_terms() -> Column:
     """Per number of occurrences in the target's abstract, how many of these terms the source's has: known and rare ones."""
+    def shared(x: Column, kind: str) -> Column:
+        return F.size(F.array_intersect(x[kind], F.col(f"source_{kind}")))
+
     return F.transform("target_abstract_terms", lambda x: F.struct(
-        x["n"].alias("n"), F.size(F.array_intersect(x["known"], F.col("source_known"))).alias("known"),
-        F.size(F.array_intersect(x["rare"], F.col("source_rare"))).alias("rare")))
+        x["n"].alias("n"), (shared(x, "common") + shared(x, "known")).alias("known"), shared(x, "rare").alias("rare")))
 
 
 def _sum(values, of) -> Column:
@@ -115,10 +126,10 @@ def text_features(pairs: DataFrame, index: TextIndex, features: list[str] | None
     null id) are left out.
     """
     names = features or TEXT_FEATURE_NAMES
-    src = _side(index.nodes.withColumns({c: F.flatten(F.col("abstract_terms")[c]) for c in ("known", "rare")}), "source",
-                ["title_tokens", "set_size", "authors", "year", "known", "rare"])
+    src = _side(index.nodes.withColumns({c: F.flatten(F.col("abstract_terms")[c]) for c in _KINDS}), "source",
+                ["title_tokens", "set_size", "authors", "year", *_KINDS])
     tgt = _side(index.nodes, "target", ["title_tokens", "set_size", "authors", "year", "abstract_terms"])
-    joined = pairs.join(tgt, "target_id").join(src, "source_id")
+    joined = pairs.join(src, "source_id").join(tgt, "target_id")
     if _ABSTRACT_FEATURES & set(names):
         joined = joined.withColumn("_shared", _shared_terms())
     rest = [c for c in pairs.columns if c not in ("source_id", "target_id")]

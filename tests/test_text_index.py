@@ -68,3 +68,15 @@ def test_abstracts_are_compared_in_the_row_of_the_pair(spark):
         assert "term#" not in "".join(x for x in found._jdf.queryExecution().executedPlan().toString().splitlines() if "source_id" in x)
         row = found.first()
         assert row.num_of_same_words_in_abstract == 5 and abs(row.cosine_similarity - cosine) < 1e-12
+
+
+def test_common_terms_take_two_bytes_and_all_others_still_count(spark, monkeypatch):
+    papers = spark.createDataFrame([(1, "t", "b b c c c d zz", "x", 2000), (2, "t", "b c d q", "x", 2001)],
+                                   "paper_id long, title string, abstract string, authors string, year int")
+    pairs = spark.createDataFrame([(2, 1)], "source_id long, target_id long")
+    for last in (1, 2, 100):
+        monkeypatch.setattr(pair_features, "_LAST_COMMON", last)
+        index = pair_features.text_index(papers, 4)
+        assert "common:array<smallint>" in index.nodes.schema["abstract_terms"].dataType.simpleString()
+        row = pair_features.text_features(pairs, index).first()
+        assert row.num_of_same_words_in_abstract == 6 and abs(row.cosine_similarity - 3 / 12 ** 0.5) < 1e-12
