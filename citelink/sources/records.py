@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from citelink.session import stored
+
 PIECES = "file string, split long, piece long, record string"
 
 #: Pieces of a split: the end of a record that began before it, whole records, and the beginning of one that goes on after it.
@@ -127,6 +129,7 @@ def parse_records(records: DataFrame, schema: T.StructType) -> tuple[DataFrame,
 
     Fields may stand in double quotes, in which a quote is written twice. Nothing
     between two commas is a null, two quotes are an empty string. Empty records are skipped.
+    The text is split once, into a stored table that both results read.
     """
     width = len(schema)
 
@@ -140,4 +143,5 @@ def parse_records(records: DataFrame, schema: T.StructType) -> tuple[DataFrame,
     fits = F.col("fields").isNotNull()
     for i, field in enumerate(schema):
         fits &= F.col(field.name).isNotNull() | F.col("fields")[i].isNull()
-    return parsed.where(fits).select(*schema.names), parsed.where(~fits).select("record")
+    kept = stored(parsed.select(F.when(~fits, F.col("record")).alias("_unfit"), *schema.names), "records")
+    return kept.where(F.col("_unfit").isNull()).select(*schema.names), kept.where(F.col("_unfit").isNotNull()).select(F.col("_unfit").alias("record"))

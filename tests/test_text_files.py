@@ -42,6 +42,16 @@ def test_records_that_do_not_fit_go_to_quarantine(spark, scratch, small_splits):
     assert sorted(r.record for r in loaded.quarantine.collect()) == sorted(lines[i] for i in (2, 3, 4, 5, 8))
 
 
+def test_text_is_split_once(spark, scratch):
+    path = f"{scratch}/once.csv"
+    with open(path, "w", encoding="utf-8") as file:
+        file.write("paper_id,title,abstract,authors,year\n1,a,b,c,2000\nodd\n")
+    found, broken = readers.read_papers(spark, path)
+    os.remove(path)  # both results are stored, so nothing reads the file again
+    assert [tuple(r) for r in found.collect()] == [(1, "a", "b", "c", 2000)]
+    assert [r.record for r in broken.collect()] == ["odd"]
+
+
 def test_records_without_a_header_and_an_empty_file(spark, scratch):
     for name, text in (("a", "1,x\n2,y\n"), ("b", ""), ("c", "only,header\n")):
         with open(f"{scratch}/{name}", "w", encoding="utf-8") as file:
