@@ -25,6 +25,11 @@ def test_categorical_slots(spark):
     assert got == {0: (5, False), 1: (2, True)}
 
 
+def test_trees_get_few_partitions_however_many_rows():
+    found = [learning.training_partitions(n) for n in (0, 249_999, 250_000, 15_000_000, 90_000_000)]
+    assert found == [8, 8, 12, 12, 48]
+
+
 @pytest.fixture(scope="module")
 def supervised(spark, sf001):
     data = models.supervised_data(spark, sf001)
