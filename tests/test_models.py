@@ -4,9 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from citelink.operators import evaluation, learning
-from citelink.plans import models
+from citelink.plans import jobs, models
 from citelink.sources import readers
-from citelink.sources.schemas import SUPERVISED_SLOTS
+from citelink.sources.schemas import SUPERVISED_SLOTS, TEXT_SLOTS
 
 
 def test_assemble_skips_null_and_nan(spark):
@@ -30,6 +30,14 @@ def test_trees_get_few_partitions_however_many_rows():
     assert found == [8, 8, 12, 12, 48]
 
 
+def test_all_models_share_one_computation_of_the_features(spark, sf001):
+    data, candidates = jobs.comparison_data(spark, sf001)
+    assert models.prepared(data) is data
+    assert {"vec", "features", "label"} <= set(data.train.columns) & set(data.test.columns)
+    same = learning.assemble(candidates, TEXT_SLOTS)
+    assert sorted(map(tuple, same.collect())) == sorted(map(tuple, models.assemble_text(spark, sf001).collect()))
+
+
 @pytest.fixture(scope="module")
 def supervised(spark, sf001):
     data = models.supervised_data(spark, sf001)
