@@ -112,6 +112,11 @@ class Vocabulary:
         return words.text_column(data, ends).cast(pa.string())
 
 
+def release_memory() -> None:
+    """Give back what Arrow keeps of earlier tables: a worker stays for later tasks, also while others need the memory."""
+    pa.default_memory_pool().release_unused()
+
+
 @lru_cache(maxsize=2)
 def vocabulary(definition: str) -> Vocabulary:
     return Vocabulary(definition)
@@ -206,6 +211,7 @@ def encode(docs: DataFrame, key: str = "doc_id", text: str = "text", tokenizer:
         yield ChunkWords(table).messages(chunk, shift)
 
     def encode_words(_: tuple, group: pa.Table) -> pa.Table:
+        release_memory()
         found, sent = table_words(group)
         return answers(group, *vocabulary(definition.value).encode(found), sent)
 
@@ -216,6 +222,7 @@ def encode(docs: DataFrame, key: str = "doc_id", text: str = "text", tokenizer:
             ids, rows = chunk.ids(found)
             column = pa.Array.from_buffers(pa.large_binary(), len(rows) - 1, [None, pa.py_buffer(rows * 4), pa.py_buffer(ids.astype("<u4"))])
             out.append(pa.table([chunk.keys, column.cast(pa.binary())], ["key", "ids"]))
+        release_memory()
         return pa.concat_tables(out)
 
     encoded = packed.mapInArrow(chunks.each_chunk(send), MESSAGE).groupBy("block").applyInArrow(encode_words, ANSWER)
@@ -237,6 +244,9 @@ def decode(encoded: DataFrame, ids: str = "ids", tokenizer: str | None = None) -
                 own = rows[a:a + 501]
                 texts = vocabulary(definition.value).decode(flat[own[0]:own[-1]], own - own[0])
                 yield pa.RecordBatch.from_arrays([*(x.slice(a, 500) for x in part.columns), texts], [*part.schema.names, "decoded"])
+                del texts
+            del part, column, data, flat
+            release_memory()
 
     kept = encoded.drop("decoded")
     return kept.mapInArrow(pieces, StructType([*kept.schema.fields, StructField("decoded", StringType())]))
