@@ -80,3 +80,8 @@ def test_common_terms_take_two_bytes_and_all_others_still_count(spark, monkeypat
         assert "common:array<smallint>" in index.nodes.schema["abstract_terms"].dataType.simpleString()
         row = pair_features.text_features(pairs, index).first()
         assert row.num_of_same_words_in_abstract == 6 and abs(row.cosine_similarity - 3 / 12 ** 0.5) < 1e-12
+
+
+def test_texts_are_split_once_to_count_their_terms(spark):
+    papers = spark.createDataFrame([(1, "b a b")], "paper_id long, abstract string")
+    assert tokens.term_counts(papers)._jdf.queryExecution().executedPlan().toString().count("split(") == 1
