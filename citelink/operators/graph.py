@@ -186,6 +186,10 @@ def vertex_features(edges: DataFrame, ranks: DataFrame | None = None) -> DataFra
     return degrees(edges).join(ranks, "paper_id", "full")
 
 
+#: What ``vertex_features`` tells about a paper.
+VERTEX_COLUMNS = ("pagerank", "in_degree", "out_degree", "degree")
+
+
 def graph_features(pairs: DataFrame, vertex_table: DataFrame) -> DataFrame:
     """Seven graph features of every pair row (repeats kept, no row dropped).
 
@@ -193,23 +197,23 @@ def graph_features(pairs: DataFrame, vertex_table: DataFrame) -> DataFrame:
     the product of the two total degrees in 64-bit, 0 when either is absent.
     """
     def side(name: str) -> DataFrame:
-        return vertex_table.select(F.col("paper_id").alias(f"{name}_id"),
-                                   F.col("pagerank").alias(f"_{name}_pr"),
-                                   F.col("in_degree").alias(f"_{name}_in"),
-                                   F.col("out_degree").alias(f"_{name}_out"),
-                                   F.col("degree").alias(f"_{name}_deg"))
-
-    joined = pairs.join(side("source"), "source_id", "left").join(side("target"), "target_id", "left")
-    rest = [c for c in pairs.columns if c not in ("source_id", "target_id")]
-    return joined.select(
-        "source_id", "target_id", *rest,
-        F.coalesce("_source_pr", F.lit(0.0)).alias("source_pagerank"),
-        F.coalesce("_target_pr", F.lit(0.0)).alias("target_pagerank"),
-        F.coalesce("_source_in", F.lit(0)).cast("int").alias("source_indegree"),
-        F.coalesce("_target_in", F.lit(0)).cast("int").alias("target_indegree"),
-        F.coalesce("_source_out", F.lit(0)).cast("int").alias("source_outdegree"),
-        F.coalesce("_target_out", F.lit(0)).cast("int").alias("target_outdegree"),
-        F.coalesce(F.col("_target_deg") * F.col("_source_deg"), F.lit(0)).cast("bigint")
+        return vertex_table.select(F.col("paper_id").alias(f"{name}_id"), *[F.col(c).alias(f"{name}_{c}") for c in VERTEX_COLUMNS])
+
+    return compared_vertices(pairs.join(side("source"), "source_id", "left").join(side("target"), "target_id", "left"))
+
+
+def compared_vertices(pairs: DataFrame) -> DataFrame:
+    """The features of ``graph_features`` in place of both papers' ``VERTEX_COLUMNS``, which the rows have as source_* and target_*."""
+    ends = {f"{side}_{c}" for side in ("source", "target") for c in VERTEX_COLUMNS}
+    return pairs.select(
+        "source_id", "target_id", *[c for c in pairs.columns if c not in ends | {"source_id", "target_id"}],
+        F.coalesce("source_pagerank", F.lit(0.0)).alias("source_pagerank"),
+        F.coalesce("target_pagerank", F.lit(0.0)).alias("target_pagerank"),
+        F.coalesce("source_in_degree", F.lit(0)).cast("int").alias("source_indegree"),
+        F.coalesce("target_in_degree", F.lit(0)).cast("int").alias("target_indegree"),
+        F.coalesce("source_out_degree", F.lit(0)).cast("int").alias("source_outdegree"),
+        F.coalesce("target_out_degree", F.lit(0)).cast("int").alias("target_outdegree"),
+        F.coalesce(F.col("target_degree") * F.col("source_degree"), F.lit(0)).cast("bigint")
         .alias("neighbour_similarity"),
     )
 

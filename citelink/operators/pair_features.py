@@ -94,43 +94,50 @@ def text_index(papers: DataFrame, vocab_cap: int = tokens.VOCABULARY_CAP) -> Tex
     return TextIndex(nodes=nodes, terms=terms, vocabulary=vocab, term_sets=tokens.term_sets(terms))
 
 
-def _shared_terms() -> Column:
-    """Per number of occurrences in the target's abstract, how many of these terms the source's has: known and rare ones."""
-    def shared(x: Column, kind: str) -> Column:
-        return F.size(F.array_intersect(x[kind], F.col(f"source_{kind}")))
+def _shared(kind: str) -> Column:
+    return F.array_intersect(f"target_{kind}", f"source_{kind}")
 
-    return F.transform("target_abstract_terms", lambda x: F.struct(
-        x["n"].alias("n"), (shared(x, "common") + shared(x, "known")).alias("known"), shared(x, "rare").alias("rare")))
 
+def _further_occurrences() -> Column:
+    """How often shared terms occur again in the target's abstract, after their first occurrence."""
+    def again(x: Column) -> Column:
+        return (x["n"] - 1) * sum(F.size(F.array_intersect(x[kind], F.col(f"_shared_{kind}"))) for kind in _KINDS)
 
-def _sum(values, of) -> Column:
-    return F.aggregate(values, F.lit(0).cast("bigint"), lambda total, x: total + of(x)).cast("int")
+    return F.aggregate("target_repeated", F.lit(0).cast("bigint"), lambda total, x: total + again(x))
+
+
+def _shared_count(*kinds: str) -> Column:
+    return sum(F.size(f"_shared_{kind}") for kind in kinds)
 
 
 _ROW_FEATURES = {
-    "cosine_similarity": lambda: tx.set_cosine(_sum("_shared", lambda x: x["known"]),
+    "cosine_similarity": lambda: tx.set_cosine(_shared_count("common", "known"),
                                                F.col("target_set_size"), F.col("source_set_size")),
     "num_of_same_words_in_title": lambda: tx.overlap_count(F.col("target_title_tokens"),
                                                            F.col("source_title_tokens")),
-    "num_of_same_words_in_abstract": lambda: _sum("_shared", lambda x: x["n"] * (x["known"] + x["rare"])),
+    "num_of_same_words_in_abstract": lambda: (_shared_count(*_KINDS) + _further_occurrences()).cast("int"),
     "have_same_authors": lambda: tx.either_contains(F.col("target_authors"), F.col("source_authors")),
     "year_gap": lambda: (F.col("target_year") - F.col("source_year")).cast("int"),
 }
 
 
-def text_features(pairs: DataFrame, index: TextIndex, features: list[str] | None = None) -> DataFrame:
+def text_features(pairs: DataFrame, index: TextIndex, features: list[str] | None = None, also: tuple[str, ...] = ()) -> DataFrame:
     """The five text features of every pair row whose two papers are known.
 
     ``pairs`` needs source_id and target_id; other columns are carried along.
     Repeated pair rows give repeated rows; rows naming an unknown paper (or a
-    null id) are left out.
+    null id) are left out. Further columns of ``index.nodes`` named in ``also`` are
+    handed on for both papers, as source_* and target_*.
     """
     names = features or TEXT_FEATURE_NAMES
-    src = _side(index.nodes.withColumns({c: F.flatten(F.col("abstract_terms")[c]) for c in _KINDS}), "source",
-                ["title_tokens", "set_size", "authors", "year", *_KINDS])
-    tgt = _side(index.nodes, "target", ["title_tokens", "set_size", "authors", "year", "abstract_terms"])
-    joined = pairs.join(src, "source_id").join(tgt, "target_id")
+    # flat sets are compared at once; terms by their number of occurrences only where some occur again
+    nodes = index.nodes.withColumns({c: F.flatten(F.col("abstract_terms")[c]) for c in _KINDS}
+                                    | {"repeated": F.filter("abstract_terms", lambda x: x["n"] > 1)})
+    sides = ["title_tokens", "set_size", "authors", "year", *_KINDS, *also]
+    joined = pairs.join(_side(nodes, "source", sides), "source_id").join(_side(nodes, "target", [*sides, "repeated"]), "target_id")
     if _ABSTRACT_FEATURES & set(names):
-        joined = joined.withColumn("_shared", _shared_terms())
-    rest = [c for c in pairs.columns if c not in ("source_id", "target_id")]
-    return joined.select("source_id", "target_id", *rest, *[_ROW_FEATURES[n]().alias(n) for n in names])
+        joined = joined.withColumns({f"_shared_{kind}": _shared(kind) for kind in _KINDS})
+    rest = [c for c in pairs.columns if c not in ("source_id", "target_id")] + [f"{side}_{c}" for side in ("source", "target") for c in also]
+    found = joined.select("source_id", "target_id", *rest, F.struct(*[_ROW_FEATURES[n]().alias(n) for n in names]).alias("_features"))
+    # unpacked as a generator does it, so that a later filter on features does not compute all of them a second time
+    return found.select("source_id", "target_id", *rest, F.inline(F.array("_features")))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 import time
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,20 +28,24 @@ class SupervisedData:
 
 @dataclass
 class FeatureSources:
-    """What the twelve features of any pair are looked up in: paper texts, and vertices of the training graph."""
+    """What the twelve features of any pair are looked up in: one row for each paper, with its texts and its vertex of the training graph."""
     index: pair_features.TextIndex
-    vertices: DataFrame
+
+    @classmethod
+    def of(cls, index: pair_features.TextIndex, vertices: DataFrame) -> FeatureSources:
+        """Pairs then meet each of their papers once, not its texts and its vertex one after the other."""
+        return cls(replace(index, nodes=index.nodes.join(vertices, "paper_id", "left")).checkpointed())
 
     def features(self, pairs: DataFrame) -> DataFrame:
         """``pairs`` with five text and seven graph features; pairs naming an unknown paper drop out."""
-        return graph.graph_features(pair_features.text_features(pairs, self.index), self.vertices)
+        return graph.compared_vertices(pair_features.text_features(pairs, self.index, also=graph.VERTEX_COLUMNS))
 
 
 def feature_sources(spark: SparkSession, tables_dir: str) -> FeatureSources:
     """The clean papers' text index and the graph of positive training pairs."""
     checkpoint_dir(spark)
-    index = tables.text_index(spark, tables_dir).checkpointed()
-    return FeatureSources(index, graph.vertex_features(labels.positive_edges(tables.labelled_pairs(spark, tables_dir))))
+    vertices = graph.vertex_features(labels.positive_edges(tables.labelled_pairs(spark, tables_dir)))
+    return FeatureSources.of(tables.text_index(spark, tables_dir), vertices)
 
 
 def training_rows(spark: SparkSession, tables_dir: str, sources: FeatureSources) -> DataFrame:

@@ -2,8 +2,9 @@
 
 from pyspark.sql import functions as F
 
-from citelink.operators import labels, pair_features, sampling, tokens
-from citelink.plans import graph, ingest, jobs, tables, text
+from citelink.operators import graph as graph_features
+from citelink.operators import labels, learning, pair_features, sampling, tokens
+from citelink.plans import graph, ingest, jobs, models, tables, text
 from citelink.sources import readers
 
 from .conftest import spark_rows
@@ -85,3 +86,25 @@ def test_common_terms_take_two_bytes_and_all_others_still_count(spark, monkeypat
 def test_texts_are_split_once_to_count_their_terms(spark):
     papers = spark.createDataFrame([(1, "b a b")], "paper_id long, abstract string")
     assert tokens.term_counts(papers)._jdf.queryExecution().executedPlan().toString().count("split(") == 1
+
+
+def test_a_filter_on_features_does_not_compare_the_texts_again(spark):
+    papers = spark.createDataFrame([(1, "t", "b b c", "x", 2000), (2, "t", "b q", "x", 2001)],
+                                   "paper_id long, title string, abstract string, authors string, year int")
+    pairs = spark.createDataFrame([(2, 1)], "source_id long, target_id long")
+    found = pair_features.text_features(pairs, pair_features.text_index(papers).checkpointed())
+    kept, _ = learning.skip_invalid(found)
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert not [x for x in plan.splitlines() if "Filter" in x and "array_intersect" in x]
+    assert kept.first().num_of_same_words_in_abstract == 2
+
+
+def test_pairs_meet_each_paper_once_for_all_features(spark):
+    papers = spark.createDataFrame([(1, "t", "b", "x", 2000), (2, "t", "b", "x", 2001)],
+                                   "paper_id long, title string, abstract string, authors string, year int")
+    vertices = graph_features.vertex_features(spark.createDataFrame([(2, 9)], "src long, dst long"))
+    pairs = spark.createDataFrame([(2, 1), (2, 9)], "source_id long, target_id long")
+    found = models.FeatureSources.of(pair_features.text_index(papers), vertices).features(pairs)
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 2
+    row, = found.collect()  # 9 is not described
+    assert (row.target_id, row.source_outdegree, row.target_pagerank, row.neighbour_similarity, row.year_gap) == (1, 1, 0.0, 0, -1)
