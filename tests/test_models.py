@@ -96,3 +96,10 @@ def test_clusterers_tell_two_distant_groups_apart(spark, kind):
     table = spark.createDataFrame(rows, "source_id bigint, target_id bigint, label int, features array<double>")
     found = models.run_clusterer(kind, table).test_predictions.groupBy("label").agg(F.collect_set("cluster").alias("c")).collect()
     assert sorted(r.c for r in found) == [[0], [1]]
+
+
+def test_training_rows_are_written_without_their_vectors(spark):
+    rows = spark.createDataFrame([(1, 2, 0, [0.5, 1.0])], "source_id long, target_id long, label int, features array<double>")
+    train = learning.training_input(rows)
+    written = [x for x in train._jdf.queryExecution().optimizedPlan().toString().splitlines() if "LogicalRDD" in x]
+    assert written and "vec" not in written[0] and list(train.first().vec) == [0.5, 1.0]
